@@ -245,12 +245,20 @@ def prepare_register(rows: DataFrame) -> DataFrame:
     )
 
 
-def register_documents(prepared: DataFrame) -> DataFrame:
-    """One signed document per identifiable vehicle; the last sheet row wins."""
+def register_documents(prepared: DataFrame, per_file: bool = False) -> DataFrame:
+    """One signed document per identifiable vehicle; the last sheet row wins.
+
+    With ``per_file``, one document per vehicle and export file, keeping ``_file``.
+    """
     keyed = prepared.withColumn("_id", F.coalesce("imm_norm", "vin_norm", "ww_norm")).withColumn("vehicle_id", F.col("_id"))
-    one = last_row_per_key(keyed, "_id")
+    if per_file:
+        keyed = keyed.withColumn("_k", F.when(F.col("_id").isNotNull(), F.struct("_file", "_id")))
+        one = last_row_per_key(keyed, "_k")
+    else:
+        one = last_row_per_key(keyed, "_id")
     sig = signature([(f, F.col(f)) for f in spec.REGISTER_SIGNED_FIELDS])
-    return one.select(*REGISTER_STORE_COLUMNS[:-1], sig.alias("doc_sig"))
+    extra = ["_file"] if per_file else []
+    return one.select(*extra, *REGISTER_STORE_COLUMNS[:-1], sig.alias("doc_sig"))
 
 
 # ---------------------------------------------------------------- replacements (rl)
