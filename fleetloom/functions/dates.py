@@ -61,13 +61,16 @@ def parse_serial(col: Column | str) -> Column:
 def parse_cell_date(col: Column | str) -> Column:
     """The calendar date a mixed cell holds, before the plausibility window."""
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.coalesce(F.to_date(c["ts"]), parse_serial(c["num"]), parse_text_date(c["txt"]))
-    return F.when(F.year(parsed) >= 1, parsed)
+    return F.coalesce(F.to_date(c["ts"]), parse_serial(c["num"]), parse_text_date(c["txt"]))
 
 
 def within_window(date: Column) -> Column:
-    """The date when its year lies in the plausibility window, else null."""
-    return F.when(F.year(date).between(FIRST_YEAR, LAST_YEAR), date)
+    """The date when its year lies in the plausibility window, else null.
+
+    The date is bound once through a one-element array so that its (costly) parse is
+    not repeated for the test and the result.
+    """
+    return F.try_element_at(F.filter(F.array(date), lambda d: F.year(d).between(FIRST_YEAR, LAST_YEAR)), F.lit(1))
 
 
 def normalize_date(col: Column | str) -> Column:

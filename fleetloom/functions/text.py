@@ -45,24 +45,36 @@ def decode_escapes(col: Column | str) -> Column:
     Escapes are decoded in one left-to-right pass without rescanning, a code below
     U+0020 or a lone surrogate becomes a space, and a pair of surrogate escapes becomes
     one character. Null stays null; a value that becomes empty is ``""``.
-    The higher-order decode only runs on values that contain ``_x``.
+    The regular expressions only run on values that need them (cheap substring tests
+    first): most cells hold no escape and no run of white space.
     """
     c = F.col(col) if isinstance(col, str) else col
     decoded = F.array_join(F.transform(F.regexp_extract_all(c, F.lit(_TOKEN), F.lit(0)), _decode_token), "")
     text = F.when(c.contains("_x"), decoded).otherwise(c)
-    collapsed = F.regexp_replace(text, "[ \t\r\n]+", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    needs_collapse = text.contains("\t") | text.contains("\r") | text.contains("\n") | text.contains("  ")
+    collapsed = F.when(needs_collapse, F.regexp_replace(text, "[ \t\r\n]+", " ")).otherwise(text)
+    return F.trim(collapsed)
+
+
+# Characters str.strip() removes: Unicode White_Space plus U+001C..U+001F.
+_SPACE_CHARS = [chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]]
 
 
 def strip_unicode_space(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (as Python's ``str.strip``)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    edge = F.left(c, F.lit(1)).isin(_SPACE_CHARS) | F.right(c, F.lit(1)).isin(_SPACE_CHARS)
+    return F.when(edge, F.regexp_replace(c, _EDGE_SPACE, "")).otherwise(c)
+
+
+def empty_to_null(col: Column) -> Column:
+    """Null for ``""``; the input is evaluated once (no duplicated expression tree)."""
+    return F.try_element_at(F.array_remove(F.array(col), F.lit("")), F.lit(1))
 
 
 def clean_text(col: Column | str) -> Column:
     """Decoded, edge-stripped text; null, blank and empty values become null."""
-    return F.nullif(strip_unicode_space(decode_escapes(col)), F.lit(""))
+    return empty_to_null(strip_unicode_space(decode_escapes(col)))
 
 
 # Ship this module's helpers to Python workers by value, so executors need no install.

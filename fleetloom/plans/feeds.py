@@ -53,21 +53,23 @@ WORK_ORDER_DOC_COLUMNS = ["_id", "ds_no", "nds_ds", "vehicle_id", "imm_norm", "w
 def prepare_work_orders(rows: DataFrame) -> DataFrame:
     """Cleaned work-order lines with ``imm_norm`` and the line date; nothing dropped."""
     texts = [f for f in spec.WORK_ORDER_LINE_FIELDS if f not in ("date_ds", "imm_norm", "ww_norm")]
-    return rows.select(
+    step = rows.select(*_order(), _date(rows, "date_ds").alias("_date"), *[_clean(rows, c) for c in texts])
+    return step.select(
         *_order(),
-        _date_text(rows, "date_ds"),
-        _date(rows, "date_ds").alias("_date"),
-        *[_clean(rows, c) for c in texts],
-    ).select("*", canonical_plate(F.col("imm")).alias("imm_norm"), F.lit(None).cast("string").alias("ww_norm"))
+        iso_text(F.col("_date")).alias("date_ds"),
+        "_date",
+        *texts,
+        canonical_plate(F.col("imm")).alias("imm_norm"),
+        F.lit(None).cast("string").alias("ww_norm"),
+    )
 
 
 def prepare_fleet_orders(rows: DataFrame) -> DataFrame:
     """Fleet lines in the work-order line shape, with the derived unit price."""
     qty = coerce_numeric(text_or_null(rows, "qte_ds"))
     amount = coerce_numeric(text_or_null(rows, "mt_ht_ds"))
-    return rows.select(
+    step = rows.select(
         *_order(),
-        _date_text(rows, "date_ds"),
         _date(rows, "date_ds").alias("_date"),
         _clean(rows, "description_ds"),
         _clean(rows, "designation_article_ds"),
@@ -80,7 +82,16 @@ def prepare_fleet_orders(rows: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("entite_ds"),
         F.lit(None).cast("string").alias("technicien"),
         _clean(rows, "code_art"),
-    ).select("*", canonical_plate(F.col("imm")).alias("imm_norm"), F.lit(None).cast("string").alias("ww_norm"))
+    )
+    rest = [c for c in step.columns if c not in ("_file", "_row", "_date")]
+    return step.select(
+        *_order(),
+        iso_text(F.col("_date")).alias("date_ds"),
+        "_date",
+        *rest,
+        canonical_plate(F.col("imm")).alias("imm_norm"),
+        F.lit(None).cast("string").alias("ww_norm"),
+    )
 
 
 def kept_work_order_lines(prepared: DataFrame) -> DataFrame:
@@ -197,10 +208,10 @@ def prepare_contracts(rows: DataFrame) -> DataFrame:
         *_order(),
         *[_clean(rows, c) for c in ("imm", "vin", "ww", "client", "modele_long")],
         _date_text(rows, "date_debut_cp"),
-        _date_text(rows, "date_fin_cp"),
         _date(rows, "date_fin_cp").alias("_fin"),
     ).select(
         "*",
+        iso_text(F.col("_fin")).alias("date_fin_cp"),
         canonical_plate(F.col("imm")).alias("imm_norm"),
         canonical_vin(F.col("vin")).alias("vin_norm"),
         canonical_plate(F.col("ww")).alias("ww_norm"),
