@@ -80,3 +80,18 @@ def test_merge_labels_and_patch(spark):
     assert rows["b"]["client"] == "X" and rows["b"]["doc_sig"] == "s3" and rows["b"]["created_at"] != old
     stats = load_stats(keep.labelled, "_label").collect()[0]
     assert (stats["inserted"], stats["updated"], stats["skipped"]) == (2, 1, 1)
+
+
+def test_number_within_key_matches_window(spark):
+    from pyspark.sql import Window
+
+    from fleetloom.operators.sequence import number_within_key
+
+    # A hot key holding most rows, a few small keys, and a null key.
+    rows = [("hot", i % 37, f"id{i}") for i in range(3000)] + [(f"k{i % 5}", i, f"j{i}") for i in range(40)] + [(None, 1, "n1"), (None, 0, "n2")]
+    df = spark.createDataFrame(rows, "k string, d int, _id string").repartition(6)
+    order = [F.col("d").asc_nulls_last(), F.col("_id")]
+    got = {r["_id"]: r["seq"] for r in number_within_key(df, "k", order).collect()}
+    w = Window.partitionBy("k").orderBy(*order)
+    want = {r["_id"]: r["seq"] for r in df.select("_id", F.row_number().over(w).alias("seq")).collect()}
+    assert got == want
