@@ -19,8 +19,11 @@ def number_within_key(df: DataFrame, key: str, order: list[Column], name: str =
     tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     pieces = tagged.groupBy("_pid", key).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("_pid", key, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = tagged.join(offsets, ["_pid", key])
+    offsets = pieces.select(
+        F.col("_pid").alias("_opid"), F.col(key).alias("_okey"), "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    # Null keys form one group, so the pieces are matched null-safely.
+    joined = tagged.join(offsets, (F.col("_pid") == F.col("_opid")) & F.col(key).eqNullSafe(F.col("_okey")))
     return joined.select(
         *[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int").alias(name)
     )
