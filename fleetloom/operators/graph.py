@@ -11,8 +11,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 
     Min-label propagation: each round a node takes the least label among itself and
     its neighbours; it stops when no label changes. Every round is a join and an
-    aggregate on node id; the lineage is cut with ``checkpoint()`` every few rounds
-    when the session has a checkpoint folder. Rounds grow with the graph diameter,
+    aggregate on node id; the lineage is cut with ``checkpoint()`` every round
+    when the session has a checkpoint folder (otherwise the plan is cut and the
+    rounds are cached). Rounds grow with the graph diameter,
     which for vehicle identities (a plate, a VIN and a temporary plate) is small.
     """
     spark = nodes.sparkSession
@@ -22,10 +23,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     for i in range(max_rounds):
         proposals = sym.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
         new = labels.unionByName(proposals).groupBy("id").agg(F.min("label").alias("label"))
-        new = new.checkpoint() if (has_dir and i % 4 == 3) else new.persist()
+        # Each round reads the previous labels twice, so an uncut plan would double in
+        # size every round; cut it every round.
+        if has_dir:
+            new = new.checkpoint()
+        else:
+            kept = new.persist()
+            new = spark.createDataFrame(kept.rdd, kept.schema)
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        if labels.is_cached:
-            labels.unpersist()
         labels = new
         if changed == 0:
             break
