@@ -1,37 +1,47 @@
-"""Connected components of an undirected graph, as iterated DataFrame joins."""
+"""Connected components of an undirected graph, as repeated contraction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.operators.scratch import write_scratch
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every node with the least node id reachable from it.
 
-    Min-label propagation: each round a node takes the least label among itself and
-    its neighbours; it stops when no label changes. Every round is a join and an
-    aggregate on node id; the lineage is cut with ``checkpoint()`` every round
-    when the session has a checkpoint folder (otherwise the plan is cut and the
-    rounds are cached). Rounds grow with the graph diameter,
-    which for vehicle identities (a plate, a VIN and a temporary plate) is small.
+def link_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``links`` (columns ``src`` and ``dst``).
+
+    The component is the least node reachable. Each round every node points to its
+    neighbour with the least hash (or to itself, if its own is less), and the links are
+    redrawn between the nodes pointed to. Links within a component shrink by a constant
+    factor each round, so a long chain takes a logarithmic number of rounds; the loop
+    ends only when no link is left. Null ends and self-links are ignored.
     """
-    spark = nodes.sparkSession
-    sym = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    has_dir = bool(spark.sparkContext.getCheckpointDir())
-    labels = nodes.select("id", F.col("id").alias("label"))
-    for i in range(max_rounds):
-        proposals = sym.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        new = labels.unionByName(proposals).groupBy("id").agg(F.min("label").alias("label"))
-        # Each round reads the previous labels twice, so an uncut plan would double in
-        # size every round; cut it every round.
-        if has_dir:
-            new = new.checkpoint()
-        else:
-            kept = new.persist()
-            new = spark.createDataFrame(kept.rdd, kept.schema)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+    rest = write_scratch(links.where("src <> dst").select("src", "dst").distinct(), "links")
+    levels = []
+    while not rest.isEmpty():
+        both = rest.unionByName(rest.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        nearest = both.groupBy("src").agg(F.min(F.struct(F.xxhash64("dst").alias("h"), "dst")).alias("m"))
+        own = F.struct(F.xxhash64("src").alias("h"), F.col("src").alias("dst"))
+        level = write_scratch(nearest.select(F.col("src").alias("node"), F.least("m", own)["dst"].alias("root")), "level")
+        levels.append(level)
+        a = level.select(F.col("node").alias("src"), F.col("root").alias("a"))
+        b = level.select(F.col("node").alias("dst"), F.col("root").alias("b"))
+        drawn = rest.join(a, "src").join(b, "dst").where("a <> b")
+        # One direction for each pair, so that repeated links meet in distinct().
+        rest = write_scratch(drawn.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), "links")
+    if not levels:
+        return rest.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    found = levels.pop()
+    while levels:
+        upper = found.select(F.col("node").alias("root"), F.col("root").alias("top"))
+        found = levels.pop().join(upper, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    found = write_scratch(found, "roots")
+    least = write_scratch(found.groupBy("root").agg(F.min("node").alias("component")), "least")
+    return found.join(least, "root").select("node", "component")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every ``id`` of ``nodes`` with the least node id reachable from it over ``edges``."""
+    found = link_components(edges).withColumnRenamed("node", "id")
+    return nodes.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
