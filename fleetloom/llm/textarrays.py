@@ -68,6 +68,13 @@ def _power(step: int, n: int) -> np.ndarray:
     return _powers[step]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]`` for many spans."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power(_STEP, len(data))[: len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * _power(_STEP_BACK, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
 def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z lower-cased, and the index of the first word of each text (and the end)."""
     if not len(data):
@@ -79,9 +86,7 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np
     before[1:], after[:-1] = is_word[:-1], is_word[1:]
     before[edges], after[edges - 1] = False, False
     starts, ends = np.flatnonzero(is_word & ~before), np.flatnonzero(is_word & ~after) + 1
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[low] * _power(_STEP, len(data))[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * _power(_STEP_BACK, len(data))[starts]), np.searchsorted(starts, offsets)
+    return span_hashes(low, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
