@@ -14,7 +14,12 @@ from fleetloom.session import read_table
 
 def fold_case(text: Column) -> Column:
     """The text with A-Z in lower case; other letters stay. Null becomes empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce(text, F.lit(""))
+    letters = text
+    for upper, lower in zip(string.ascii_uppercase, string.ascii_lowercase):
+        letters = F.replace(letters, F.lit(upper), F.lit(lower))
+    # lower() would change letters such as É too, so it serves only texts that have none.
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(letters)
 
 
 def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

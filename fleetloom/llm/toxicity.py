@@ -29,17 +29,23 @@ _LOOKS = "013457@$" + "аеорсухіјѕкмтвн" + "αορνικτυχ"
 _LATIN = "oieastas" + "aeopcyxijskmtbh" + "aopviktux"
 #: Soft hyphen, zero-width characters and the byte order mark are removed.
 _HIDDEN = "­​‌‍⁠﻿"
-_FOLD = str.maketrans(_LOOKS, _LATIN, _HIDDEN)
+_FOLD = [*zip(_LOOKS, _LATIN), *((c, "") for c in _HIDDEN)]
 
 
 def fold(text: str) -> str:
     """Lower case, with look-alikes as the Latin letters that they stand for."""
-    return text.lower().translate(_FOLD)
+    text = text.lower()
+    for look, latin in _FOLD:  # most texts have few of them, and a search is faster than a table
+        text = text.replace(look, latin)
+    return text
 
 
 def fold_column(text: Column) -> Column:
     """The same as :func:`fold`, as a column."""
-    return F.translate(F.lower(text), _LOOKS + _HIDDEN, _LATIN)
+    folded = F.lower(text)
+    for look, latin in _FOLD:
+        folded = F.replace(folded, F.lit(look), F.lit(latin))
+    return folded
 
 
 class Lexicon:
