@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -12,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.operators.scratch import write_scratch
 from fleetloom.session import read_table
 
 #: Labelled texts that are used for learning, at most (about).
@@ -31,6 +34,8 @@ _LATIN = "oieastas" + "aeopcyxijskmtbh" + "aopviktux"
 _HIDDEN = "­​‌‍⁠﻿"
 _FOLD = [*zip(_LOOKS, _LATIN), *((c, "") for c in _HIDDEN)]
 
+_WORD = re.compile(r"[^\W_]{3,}")
+
 
 def fold(text: str) -> str:
     """Lower case, with look-alikes as the Latin letters that they stand for."""
@@ -40,14 +45,6 @@ def fold(text: str) -> str:
     return text
 
 
-def fold_column(text: Column) -> Column:
-    """The same as :func:`fold`, as a column."""
-    folded = F.lower(text)
-    for look, latin in _FOLD:
-        folded = F.replace(folded, F.lit(look), F.lit(latin))
-    return folded
-
-
 class Lexicon:
     """Weights of terms, and the logistic curve that turns a text's density into a score.
 
@@ -99,6 +96,16 @@ def _densities(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64()), pa.array(scores, pa.float64())], ["doc_id", "density", "score"])
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and other texts each word is; the empty word is in all."""
+    for batch in batches:
+        counts = Counter(), Counter()
+        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+            counts[toxic != 1].update({"", *_WORD.findall(fold(text.as_py()))})
+        words = list(counts[0].keys() | counts[1].keys())
+        yield pa.record_batch({"word": pa.array(words, pa.string()), "hits": pa.array([counts[0][w] for w in words], pa.int64()), "misses": pa.array([counts[1][w] for w in words], pa.int64())})
+
+
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Logistic regression on one feature, by Newton's method with a small penalty."""
     if not len(x):
@@ -117,14 +124,13 @@ def learn_lexicon(labelled: DataFrame, text_column: str = "text", label_column:
 
     The rows are as many as the caller gives; see :func:`labelled_sample` for a bounded number.
     """
-    rows = labelled.select(fold_column(F.col(text_column)).alias("text"), F.col(label_column).cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IS NOT NULL")
-    total = rows.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") != 1).alias("clean")).first()
-    words = F.array_distinct(F.filter(F.split("text", r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 2))
+    rows = labelled.select(F.col(text_column), F.col(label_column).cast("int").alias("toxic")).dropna()
+    by_word = write_scratch(rows.mapInArrow(_count_words, "word string, hits long, misses long").groupBy("word").agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses")), "words")
+    total = by_word.where("word = ''").agg(F.coalesce(F.sum("hits"), F.lit(0)).alias("toxic"), F.coalesce(F.sum("misses"), F.lit(0)).alias("clean")).first()
     least = max(5, int(LEAST_SUPPORT * total["toxic"]))
-    by_word = rows.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("hits"), F.count_if(F.col("toxic") != 1).alias("misses"))
     # A stem counts the texts of each of its words, so a text may count more than once, whatever its label.
     terms = F.array(F.concat("word", F.lit(" ")), *(F.when(F.length("word") >= n, F.left("word", F.lit(n))) for n in STEMS))
-    counts = by_word.select(F.explode(terms).alias("term"), "hits", "misses").where("term IS NOT NULL").groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
+    counts = by_word.where("word <> ''").select(F.explode(terms).alias("term"), "hits", "misses").where("term IS NOT NULL").groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
     weight = F.log((F.col("hits") + 0.5) / (total["toxic"] + 1)) - F.log((F.col("misses") + 1) / (total["clean"] + 1))
     # A text has a bounded number of terms over the least support, so this is a small table.
     found = counts.where(F.col("hits") >= least).withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT).select("term", "weight", "hits").collect()
