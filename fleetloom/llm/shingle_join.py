@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.llm.bloom import ask, members_filter
 from fleetloom.llm.textarrays import NOT_SPACE, mix, shingles, text_slices, words
 from fleetloom.operators.graph import link_components
 from fleetloom.operators.scratch import write_scratch
@@ -205,7 +206,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     chosen = groups.join(group_sizes, "component").join(speakers, groups["node"] == speakers["set_id"])
     chosen = chosen.select("set_id", "component", "blocks", F.col("m.text_key").alias("text_key"), F.coalesce("m.doc_id", F.lit(0)).alias("id"))
     chosen = write_scratch(chosen.withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")), "chosen")
-    wanted = texts.withColumn("id", F.coalesce("doc_id", F.lit(0))).select("id", "text_key", "text").join(chosen, ["text_key", "id"])
+    # Most texts are near no other; a Bloom filter keeps them out of the shuffle.
+    asked = ask(texts, "text_key", members_filter(chosen, "text_key"), "near").where("near")
+    wanted = asked.select(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key", "text").join(chosen, ["text_key", "id"])
     pair = F.explode(F.expr("transform(sequence(0, blocks - 1), b -> struct(least(b, own) AS a, greatest(b, own) AS b))"))
     blocks = wanted.select("component", "set_id", "text", pair.alias("pair"))
     links = blocks.groupBy("component", "pair").applyInPandas(lambda b: _multiply(b, shingle_words, percent), "src long, dst long")
