@@ -30,7 +30,7 @@ ASIDE_NAMES = {
     "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[!?][^>]*|(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*))>""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[!?][^>]*|(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*))>|<[a-zA-Z/!?][^>]*\Z""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -66,7 +66,8 @@ def lines_of(page: str) -> Iterator[tuple[str, bool]]:
             if name in BLOCKS:
                 yield line()
             marked = name in ASIDE or any(w in ASIDE_NAMES for m in _NAMES.findall(found["rest"]) for w in re.split(r"[^a-z]+", "".join(m).lower()))
-            marked = marked and name not in ("html", "body", "article", "main")
+            # An article's own header holds its title.
+            marked = marked and name not in ("html", "body", "article", "main") and not (name == "header" and any(n == "article" for n, _ in stack))
             # Paragraphs and list items are often left open, so only elements that are always closed are followed.
             if name not in VOID and (marked or name in BLOCKS - {"p", "li", "dd", "dt", "tr", "td", "th", "html", "body"}):
                 stack.append((name, marked))
