@@ -21,8 +21,7 @@ def coerce_numeric(col: Column | str) -> Column:
     The shape check comes first because a bare cast also accepts ``NaN``, ``12d`` and
     hexadecimal floats. There is no locale handling: ``1,5`` is null.
     """
-    t = strip_unicode_space(_col(col))
-    return F.when(t.rlike(NUMBER_SHAPE), t.try_cast("double"))
+    return F.regexp_extract(strip_unicode_space(_col(col)), NUMBER_SHAPE, 0).try_cast("double")
 
 
 def _relayout(java_text: Column) -> Column:
@@ -111,10 +110,13 @@ def _shortest_digits(a: Column) -> Column:
 
 def whole_number_text(col: Column | str) -> Column:
     """A number as text: whole values without a fraction (``2``), others as floats print."""
-    d = _col(col)
-    whole = (~F.isnan(d)) & (F.abs(d) < 9.2e18) & (d == F.floor(d))
-    return F.when(whole, d.cast("bigint").cast("string")).otherwise(python_float_text(d))
 
+    def render(d: Column) -> Column:
+        whole = (~F.isnan(d)) & (F.abs(d) < 9.2e18) & (d == F.floor(d))
+        return F.when(whole, d.cast("bigint").cast("string")).otherwise(python_float_text(d))
+
+    # A lambda names its argument, so the number is written out and computed once.
+    return F.transform(F.array(_col(col)), render)[0]
 
 def unit_price(amount: Column | str, qty: Column | str) -> Column:
     """Amount divided by quantity as a double; null when either is null or qty is 0."""

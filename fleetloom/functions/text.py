@@ -23,9 +23,6 @@ _TOKEN = (
 )
 _PAIR = f"^_x[dD][89aAbB]{_HEX}{{2}}__x[dD][c-fC-F]{_HEX}{{2}}_$"
 _SINGLE = f"^_x{_HEX}{{4}}_$"
-# Leading or trailing white space as str.strip() sees it: Unicode White_Space plus
-# the information separators U+001C..U+001F.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
 def _decode_token(tok: Column) -> Column:
@@ -45,15 +42,12 @@ def decode_escapes(col: Column | str) -> Column:
     Escapes are decoded in one left-to-right pass without rescanning, a code below
     U+0020 or a lone surrogate becomes a space, and a pair of surrogate escapes becomes
     one character. Null stays null; a value that becomes empty is ``""``.
-    The regular expressions only run on values that need them (cheap substring tests
-    first): most cells hold no escape and no run of white space.
+    Each step names its input once or twice only: nested helpers multiply what they repeat.
     """
     c = F.col(col) if isinstance(col, str) else col
     decoded = F.array_join(F.transform(F.regexp_extract_all(c, F.lit(_TOKEN), F.lit(0)), _decode_token), "")
     text = F.when(c.contains("_x"), decoded).otherwise(c)
-    needs_collapse = text.contains("\t") | text.contains("\r") | text.contains("\n") | text.contains("  ")
-    collapsed = F.when(needs_collapse, F.regexp_replace(text, "[ \t\r\n]+", " ")).otherwise(text)
-    return F.trim(collapsed)
+    return F.trim(F.regexp_replace(text, "[ \t\r\n]+", " "))
 
 
 # Characters str.strip() removes: Unicode White_Space plus U+001C..U+001F.
@@ -63,8 +57,7 @@ _SPACE_CHARS = [chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0
 def strip_unicode_space(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (as Python's ``str.strip``)."""
     c = F.col(col) if isinstance(col, str) else col
-    edge = F.left(c, F.lit(1)).isin(_SPACE_CHARS) | F.right(c, F.lit(1)).isin(_SPACE_CHARS)
-    return F.when(edge, F.regexp_replace(c, _EDGE_SPACE, "")).otherwise(c)
+    return F.btrim(c, F.lit("".join(_SPACE_CHARS)))
 
 
 def empty_to_null(col: Column) -> Column:

@@ -88,13 +88,13 @@ def merge_documents(
     and ``updated_at = now``; ``created_at`` is kept unless ``mode.reset_created`` or
     the row is new. Skipped and untouched rows are carried over unchanged.
     """
-    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in batch.columns])
     if stored is None:
-        stored_cols = {key: "string"}
-        s = batch.sparkSession.createDataFrame([], f"s_{key} string")
-    else:
-        stored_cols = dict(stored.dtypes)
-        s = stored.select(*[F.col(c).alias(f"s_{c}") for c in stored.columns])
+        at = now.cast("timestamp")
+        first = batch.select(*[F.col(c) if c in batch.columns else F.lit(None).alias(c) for c in columns], at.alias("created_at"), at.alias("updated_at"), F.lit(INSERT).alias("_label"))
+        return Merged(first, [*columns, "created_at", "updated_at"])
+    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in batch.columns])
+    stored_cols = dict(stored.dtypes)
+    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in stored.columns])
     j = s.join(b, F.col(f"s_{key}") == F.col(f"b_{key}"), "full_outer")
     in_batch = F.col(f"b_{key}").isNotNull()
     in_store = F.col(f"s_{key}").isNotNull()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from fleetloom.operators.merge import Merged, load_stats
 from fleetloom.plans.feeds import DEFAULT_LOAD_TIME, feed_batch, merge_feed, stored_work_orders_as_documents
 from fleetloom.plans.vehicle_feeds import contract_load
 from fleetloom.session import read_table
+from fleetloom.sinks.load import run_load
 from fleetloom.sources.listing import latest_export
 from fleetloom.spec import FEED_TABLES, FEEDS
+from fleetloom.streaming.common import state_root
 
 
 def stored_table(spark: SparkSession, base_dir: str, feed: str) -> DataFrame | None:
@@ -27,22 +31,38 @@ def stored_table(spark: SparkSession, base_dir: str, feed: str) -> DataFrame | N
 
 def feed_load(spark: SparkSession, base_dir: str, feed: str, rows: DataFrame, now: datetime) -> Merged:
     """One feed's merge of the given sheet rows into its stored table."""
-    stored = stored_table(spark, base_dir, feed)
+    return merge_rows(feed, rows, stored_table(spark, base_dir, feed), now)
+
+
+def merge_rows(feed: str, rows: DataFrame, stored: DataFrame | None, now: datetime) -> Merged:
+    """One feed's merge of sheet rows into a stored table."""
     if feed == "cp":
         return contract_load(rows, stored, now)
     return merge_feed(feed, feed_batch(feed, rows), stored, now)
 
 
-def all_feed_loads(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> dict[str, Merged]:
-    """The seven loads over their whole sheet tables, sharing one ``now``."""
-    return {f: feed_load(spark, base_dir, f, read_table(spark, base_dir, FEED_TABLES[f]), now) for f in FEEDS}
+def all_feed_loads(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, feeds: list[str] | None = None) -> dict[str, Merged]:
+    """The merges of the given feeds (all by default) over their whole sheet tables, sharing one ``now``."""
+    return {f: feed_load(spark, base_dir, f, read_table(spark, base_dir, FEED_TABLES[f]), now) for f in feeds or FEEDS}
 
 
-def load_all_feeds(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Inserted, updated and skipped counts of each of the seven feed loads."""
-    loads = all_feed_loads(spark, base_dir, now)
-    frames = [load_stats(m.labelled, "_label").select(F.lit(f).alias("feed"), "*") for f, m in loads.items()]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def load_all_feeds(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
+    """Load all seven feeds into their stored tables; inserted, updated and skipped counts of each.
+
+    A feed that fails does not keep the others from loading; the error that follows names
+    each failed feed and its reason.
+    """
+    root, reports, failures = state_root(spark, store_dir, "loads"), [], []
+    for feed in FEEDS:
+        try:
+            rows = read_table(spark, base_dir, FEED_TABLES[feed])
+            report = run_load(spark, feed, partial(merge_rows, feed, rows, now=now), stored_table(spark, base_dir, feed), root)
+            reports.append((feed, report.inserted, report.updated, report.skipped))
+        except (PySparkException, Py4JJavaError) as error:
+            failures.append(f"{feed}: {str(error).splitlines()[0]}")
+    if failures:
+        raise RuntimeError("feeds that failed to load: " + "; ".join(failures))
+    return spark.createDataFrame(reports, "feed string, inserted bigint, updated bigint, skipped bigint")
 
 
 def load_latest_exports(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:

@@ -13,6 +13,7 @@ from fleetloom.operators.nest import first_non_null, ordered_sum, root_total
 from fleetloom.plans.feeds import DEFAULT_LOAD_TIME, kept_purchase_rows, merge_feed, prepare_purchase_orders, purchase_order_documents
 from fleetloom.plans.sheets import rows_before
 from fleetloom.session import read_table
+from fleetloom.sinks.load import run_load
 
 
 def _order():
@@ -45,14 +46,10 @@ LOAD_COLUMNS = [
 ]
 
 
-def purchase_order_store(rows: DataFrame, now: datetime) -> DataFrame:
-    """The full purchase-order document table of a first load (all header fields)."""
-    return merge_feed("cb", purchase_order_documents(prepare_purchase_orders(rows)), None, now).table
-
-
-def load_purchase_orders(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """First load of the purchase-order export: one nested document per order."""
-    return purchase_order_store(read_table(spark, base_dir, "purchase_order_rows"), now).select(*LOAD_COLUMNS)
+def load_purchase_orders(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
+    """Load the purchase-order export, one nested document per order; returns the stored table."""
+    batch = purchase_order_documents(prepare_purchase_orders(read_table(spark, base_dir, "purchase_order_rows")))
+    return run_load(spark, "cb", lambda stored: merge_feed("cb", batch, stored, now), None, store_dir).table.select(*LOAD_COLUMNS)
 
 
 COMPARED_HEADER_FIELDS = [*spec.PURCHASE_HEADER_FIELDS, "total_ht_cb", "amount_ht_sum_cb"]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from fleetloom import spec
-from fleetloom.functions.dates import iso_text, normalize_date
 from fleetloom.functions.signatures import json_object
 from fleetloom.operators.dedup import dedup_stats as dedup_counts
 from fleetloom.operators.dedup import duplicate_keys
@@ -33,6 +32,7 @@ from fleetloom.plans.feeds import (
 )
 from fleetloom.plans.sheets import rows_before
 from fleetloom.session import read_table
+from fleetloom.sinks.load import run_load
 
 # ---------------------------------------------------------------- contracts
 
@@ -71,10 +71,10 @@ def contract_load(rows: DataFrame, stored: DataFrame, now: datetime):
     return merge_feed("cp", contract_batch(rows), purged_contracts(stored), now)
 
 
-def load_contracts(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """The next stored contract table after purging duplicates and loading the export."""
-    merged = contract_load(read_table(spark, base_dir, "contract_rows"), read_table(spark, base_dir, "stored_contracts"), now)
-    return merged.table
+def load_contracts(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
+    """Purge stored duplicates and load the contract export; returns the stored table."""
+    rows = read_table(spark, base_dir, "contract_rows")
+    return run_load(spark, "cp", lambda stored: contract_load(rows, stored, now), read_table(spark, base_dir, "stored_contracts"), store_dir).table
 
 
 def dry_run_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,35 +106,26 @@ def resume_contract_load(spark: SparkSession, base_dir: str, now: datetime = DEF
 # ---------------------------------------------------------------- register
 
 
-def load_vehicle_register(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def load_vehicle_register(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
     """First load of the register: one signed document per identifiable vehicle."""
     batch = register_documents(prepare_register(read_table(spark, base_dir, "register_rows")))
-    return merge_feed("parc", batch, None, now).table
+    return run_load(spark, "parc", lambda stored: merge_feed("parc", batch, stored, now), None, store_dir).table
 
 
 # ---------------------------------------------------------------- replacements
 
 
-def load_replacements(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def load_replacements(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
     """First load of replacement rentals: one signed document per reference with a plate."""
     batch = replacement_documents(prepare_replacements(read_table(spark, base_dir, "replacement_rows")))
-    return merge_feed("rl", batch, None, now).table
+    return run_load(spark, "rl", lambda stored: merge_feed("rl", batch, stored, now), None, store_dir).table
 
 
 def replacement_day_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept rentals whose stated day count differs from the span of their dates."""
-    rows = read_table(spark, base_dir, "replacement_rows")
-    kept = kept_replacements(prepare_replacements(rows)).select("_file", "_row", "reference_rl", "nbr_jours_rl")
-    spans = rows.select(
-        "_file", "_row", F.datediff(normalize_date(F.col("date_fin_rl")), normalize_date(F.col("date_debut_rl"))).alias("day_span")
-    )
-    both = kept.join(spans, ["_file", "_row"])
-    # Repeated rows share (_file, _row) and are copies; keep one result per row.
-    return (
-        both.where(F.col("nbr_jours_rl").isNotNull() & F.col("day_span").isNotNull() & (F.col("nbr_jours_rl") != F.col("day_span")))
-        .select("_file", "_row", "reference_rl", "nbr_jours_rl", F.col("day_span").cast("int"))
-        .dropDuplicates(["_file", "_row"])
-    )
+    kept = kept_replacements(prepare_replacements(read_table(spark, base_dir, "replacement_rows")))
+    spans = kept.withColumn("day_span", F.datediff(F.to_date("date_fin_rl"), F.to_date("date_debut_rl")))
+    return spans.where("nbr_jours_rl <> day_span").select("_file", "_row", "reference_rl", "nbr_jours_rl", "day_span")
 
 
 def incremental_replacements_load(
@@ -165,9 +156,10 @@ def claim_batch(rows: DataFrame) -> DataFrame:
     return claim_documents(latest_claims(prepare_claims(rows)))
 
 
-def load_claims(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def load_claims(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
     """First load of claims: the latest claim per vehicle as one signed document."""
-    return merge_feed("sin", claim_batch(read_table(spark, base_dir, "claim_rows")), None, now).table
+    batch = claim_batch(read_table(spark, base_dir, "claim_rows"))
+    return run_load(spark, "sin", lambda stored: merge_feed("sin", batch, stored, now), None, store_dir).table
 
 
 def incremental_claims_load(

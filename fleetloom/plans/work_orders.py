@@ -24,6 +24,7 @@ from fleetloom.plans.feeds import (
 )
 from fleetloom.operators.nest import lines_as_text_arrays
 from fleetloom.session import read_table
+from fleetloom.sinks.load import run_load
 
 
 def work_order_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,16 +75,16 @@ def dry_run_work_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_stats(label_batch(batch, read_table(spark, base_dir, "stored_work_orders"), "lines_sig"))
 
 
-def load_work_orders(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """The next stored work-order table after loading the export."""
-    merged = merge_feed("ds", work_order_batch(spark, base_dir), stored_work_orders(spark, base_dir), now)
-    return merged.table
+def load_work_orders(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
+    """Load the export into the stored work orders; returns the stored table."""
+    batch = work_order_batch(spark, base_dir)
+    return run_load(spark, "ds", lambda stored: merge_feed("ds", batch, stored, now), stored_work_orders(spark, base_dir), store_dir).table
 
 
-def load_fleet_orders(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """First load of the fleet export into an empty store."""
+def load_fleet_orders(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
+    """Load the fleet export into its stored table; returns that table."""
     batch = work_order_documents(prepare_fleet_orders(read_table(spark, base_dir, "fleet_order_rows")))
-    return merge_feed("fleet", batch, None, now).table
+    return run_load(spark, "fleet", lambda stored: merge_feed("fleet", batch, stored, now), None, store_dir).table
 
 
 def flatten_stored_lines(spark: SparkSession, base_dir: str) -> DataFrame:

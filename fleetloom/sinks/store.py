@@ -50,14 +50,21 @@ class SnapshotStore:
         return self.spark.read.parquet(self.path(v[-1])) if v else None
 
     def commit(self, table: DataFrame, version: int | None = None) -> int:
-        """Write ``table`` as the next snapshot (or the given version) and return its version."""
+        """Write ``table`` as the next snapshot (or the given version) and return its version.
+
+        A version that is committed already stays as it is: a stream that stopped between this
+        commit and its own replays the same batch, which may read that very snapshot.
+        """
+        v = self.versions()
         if version is None:
-            v = self.versions()
             version = (v[-1] + 1) if v else 0
+        elif version in v:
+            return version
         writer_df = table
         if self.lookup_keys:
-            first = self.lookup_keys[0]
-            writer_df = table.repartitionByRange(first).sortWithinPartitions(first)
+            # The id splits a plate that holds a large share of all documents.
+            order = [self.lookup_keys[0], *(["_id"] if "_id" in table.columns else [])]
+            writer_df = table.repartitionByRange(*order).sortWithinPartitions(*order)
         w = writer_df.write.mode("overwrite").option("maxRecordsPerFile", self.target_rows_per_file)
         for k in self.lookup_keys[1:]:
             w = w.option(f"parquet.bloom.filter.enabled#{k}", "true")

@@ -55,7 +55,7 @@ def latest_export(listing: DataFrame) -> DataFrame:
         F.col("w.file_id").alias("file_id"),
         F.col("w.name").alias("name"),
         F.col("w.modified_time").alias("modified_time"),
-        (F.col("w.size_bytes") == 0).alias("empty_winner"),
+        F.coalesce(F.col("w.size_bytes") == 0, F.lit(False)).alias("empty_winner"),
     )
 
 
