@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetloom import spec
 from fleetloom.functions.signatures import json_text, sha256_json
+from fleetloom.functions.text import clean_text
 from fleetloom.operators.merge import changed_documents as write_set
 from fleetloom.operators.merge import classify_changes as label_batch
 from fleetloom.operators.merge import load_stats, signature_scan as stored_signatures
@@ -87,6 +88,17 @@ def load_fleet_orders(spark: SparkSession, base_dir: str, now: datetime = DEFAUL
     return run_load(spark, "fleet", lambda stored: merge_feed("fleet", batch, stored, now), None, store_dir).table
 
 
+def stale_stored_work_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored work orders whose number no row of any listed export has any more.
+
+    Rows that a load would drop still count: the order is in the export. Nothing is deleted.
+    """
+    rows, files = read_table(spark, base_dir, "work_order_rows"), read_table(spark, base_dir, "export_files")
+    listed = rows.join(files, rows["_file"] == files["file_id"], "left_semi").select(clean_text("nds_ds").alias("_id")).distinct()
+    stale = read_table(spark, base_dir, "stored_work_orders").join(listed, "_id", "left_anti")
+    return stale.select("_id", "imm_norm", "date_event", "updated_at", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"))
+
+
 def flatten_stored_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored work-order documents back to one row per line, with its position."""
     stored = read_table(spark, base_dir, "stored_work_orders")
