@@ -5,7 +5,8 @@ its transpose. Only blocks that can hold a pair over the threshold are multiplie
 
 1. Two linked sets differ in few shingles, at most ``h`` for their sizes. Cut the range of
    shingle hashes into more than ``h`` parts: some parts are equal in both sets. Each set
-   signs its parts, and sets that share a signature fall into one block.
+   signs its parts, and sets that share a signature fall into one block. Only sets of two
+   adjoining size classes can be linked, so a block holds no others.
 2. Each block is multiplied in column strips. Overlaps add up, and pairs that can no longer
    reach the overlap that their sizes ask for are dropped.
 
@@ -56,7 +57,7 @@ def _bounds(parts: int) -> np.ndarray:
     return np.array([(k << 64) // parts for k in range(1, parts)], dtype=np.uint64)
 
 
-def _signatures(found: np.ndarray, percent: int) -> np.ndarray:
+def _signatures(found: np.ndarray, percent: int) -> dict[int, np.ndarray]:
     """Signatures of a set's parts, for its size class with the next and with the one before.
 
     Of the parts that two linked sets share, the fullest is never among the emptiest
@@ -67,7 +68,7 @@ def _signatures(found: np.ndarray, percent: int) -> np.ndarray:
     own = int(np.searchsorted(least, n, "right")) - 1
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(mix(found ^ np.uint64(0x5851F42D4C957F2D)), out=total[1:])
-    signed = []
+    signed = {}
     for lower in (own, own - 1) if own else (own,):
         parts, keep = _parts(percent, int(least[lower + 2]) - 1)
         cuts = np.concatenate(([0], np.searchsorted(found, _bounds(parts)), [n]))
@@ -75,8 +76,8 @@ def _signatures(found: np.ndarray, percent: int) -> np.ndarray:
         if keep < parts:
             fullest = np.lexsort((sums, sizes))[parts - keep :]
             sizes, sums = sizes[fullest], sums[fullest]
-        signed.append(mix(sums + sizes * np.uint64(0x9E3779B97F4A7C15) + np.uint64(lower)))
-    return np.concatenate(signed)
+        signed[lower] = mix(sums + sizes * np.uint64(0x9E3779B97F4A7C15) + np.uint64(lower))
+    return signed
 
 
 def _neighbours(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,26 +104,33 @@ def _sign(batches: Iterator[pa.RecordBatch], schema: pa.Schema, size: int, perce
         for first, last, data, offsets in text_slices(batch.column(1)):
             hashes, at = words(data, offsets, NOT_SPACE)
             sets, counts = np.zeros(last - first, np.int64), np.zeros(last - first, np.int64)
+            nodes = []
             for i in range(last - first):
                 found = shingles(hashes[at[i] : at[i + 1]], size)
+                nodes.append([])
                 if len(found):
                     counts[i] = len(found)
                     sets[i] = mix(np.add.reduce(mix(found), keepdims=True) + np.uint64(len(found))).view(np.int64)[0]
-                    signed.append(_signatures(found, percent).view(np.int64))
-                    owners.append(np.full(len(signed[-1]), sets[i]))
-            yield rows(doc_id=ids.slice(first, last - first), text_key=key.slice(first, last - first), set_id=pa.array(sets, mask=counts == 0), n_shingles=counts)
+                    for lower, marks in _signatures(found, percent).items():
+                        # A node for each pair of classes: candidates do not chain from one size to all others.
+                        nodes[i].append(int(mix(sets[i : i + 1].view(np.uint64) + np.uint64(lower + 1)).view(np.int64)[0]))
+                        signed.append(marks.view(np.int64))
+                        owners.append(np.full(len(marks), nodes[i][-1]))
+            yield rows(
+                doc_id=ids.slice(first, last - first), text_key=key.slice(first, last - first), set_id=pa.array(sets, mask=counts == 0), n_shingles=counts, nodes=nodes
+            )
     if signed:
         # One row for each signature and partition: what many documents share stays small.
         keys, least, links = _neighbours(np.concatenate(signed), np.concatenate(owners))
-        yield rows(signature=keys, set_id=least)
-        yield rows(set_id=links[0], other=links[1])
+        yield rows(signature=keys, node=least)
+        yield rows(node=links[0], other=links[1])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links through the sets that share a signature; all rows of one are in this partition."""
     table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
     if table is not None and len(table):
-        _, _, links = _neighbours(table.column("signature").to_numpy(), table.column("set_id").to_numpy())
+        _, _, links = _neighbours(table.column("signature").to_numpy(), table.column("node").to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["src", "dst"])
 
 
@@ -192,18 +200,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     and never names one that has another id. Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    schema = "doc_id long, text_key long, set_id long, n_shingles long, signature long, other long"
-    arrow = pa.schema([(c.split()[0], pa.int64()) for c in schema.split(", ")])
+    schema = "doc_id long, text_key long, set_id long, n_shingles long, signature long, node long, other long, nodes array<long>"
+    arrow = pa.schema([(c.split()[0], pa.list_(pa.int64()) if "array" in c else pa.int64()) for c in schema.split(", ")])
     signed = write_scratch(texts.mapInArrow(lambda b: _sign(b, arrow, shingle_words, percent), schema), "signed")
-    members = signed.where("n_shingles IS NOT NULL").select("doc_id", "text_key", "set_id", "n_shingles")
-    shared = signed.where("signature IS NOT NULL").select("signature", "set_id").repartition("signature").mapInArrow(_candidates, "src long, dst long")
-    near = signed.where("other IS NOT NULL").select(F.col("set_id").alias("src"), F.col("other").alias("dst"))
+    members = signed.where("n_shingles IS NOT NULL").select("doc_id", "text_key", "set_id", "n_shingles", "nodes")
+    shared = signed.where("signature IS NOT NULL").select("signature", "node").repartition("signature").mapInArrow(_candidates, "src long, dst long")
+    near = signed.where("other IS NOT NULL").select(F.col("node").alias("src"), F.col("other").alias("dst"))
     groups = link_components(shared.unionByName(near))
 
     # One text stands for each set; groups of many sets are cut into blocks, and each pair of blocks meets once.
     group_sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    speakers = members.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("text_key", "doc_id")).alias("m"))
-    chosen = groups.join(group_sizes, "component").join(speakers, groups["node"] == speakers["set_id"])
+    speakers = members.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("text_key", "doc_id", "nodes")).alias("m"))
+    speakers = speakers.select("set_id", "m", F.explode("m.nodes").alias("node"))
+    chosen = groups.join(group_sizes, "component").join(speakers, "node")
     chosen = chosen.select("set_id", "component", "blocks", F.col("m.text_key").alias("text_key"), F.coalesce("m.doc_id", F.lit(0)).alias("id"))
     chosen = write_scratch(chosen.withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")), "chosen")
     # Most texts are near no other; a Bloom filter keeps them out of the shuffle.
