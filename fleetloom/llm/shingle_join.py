@@ -7,7 +7,10 @@ its transpose. Only blocks that can hold a pair over the threshold are multiplie
    shingle hashes into more than ``h`` parts: some parts are equal in both sets. Each set
    signs its parts, and sets that share a signature fall into one block. Only sets of two
    adjoining size classes can be linked, so a block holds no others.
-2. Each block is multiplied in column strips. Overlaps add up, and pairs that can no longer
+2. Sets that only share a passage leave the blocks: each set has a sketch of one bit a cell,
+   the parity of its shingles there. Two sketches differ in no more bits than the sets differ
+   in shingles, so a pair whose sketches differ in more than ``h`` bits cannot be linked.
+3. Each block is multiplied in column strips. Overlaps add up, and pairs that can no longer
    reach the overlap that their sizes ask for are dropped.
 
 No pair over the threshold is missed and none below it is linked, up to collisions of
@@ -22,7 +25,8 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.llm.bloom import ask, members_filter
@@ -36,6 +40,10 @@ BLOCK_ROWS = 512
 #: Shingles that are multiplied at a time.
 STRIP_COLUMNS = 4096
 
+# Flat fields: Arrow writes null lists in a time that grows with the square of a batch.
+_MEMBER_SQL = "member struct<doc_id: long, text_key: long, set_id: long, n_shingles: long, node: long, sketch: binary, node_below: long, sketch_below: binary>"
+_MEMBER = pa.struct([(f.split(":")[0], pa.binary() if "binary" in f else pa.int64()) for f in _MEMBER_SQL[14:-1].split(", ")])
+
 
 @lru_cache(maxsize=None)
 def _size_classes(percent: int, up_to: int) -> np.ndarray:
@@ -57,8 +65,13 @@ def _bounds(parts: int) -> np.ndarray:
     return np.array([(k << 64) // parts for k in range(1, parts)], dtype=np.uint64)
 
 
-def _signatures(found: np.ndarray, percent: int) -> dict[int, np.ndarray]:
-    """Signatures of a set's parts, for its size class with the next and with the one before.
+def _sketch(found: np.ndarray, bits: int) -> bytes:
+    """For each of ``bits`` cells, whether an odd number of hashes falls into it."""
+    return np.packbits(np.bincount((found & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1).tobytes()
+
+
+def _signatures(found: np.ndarray, percent: int) -> dict[int, tuple[np.ndarray, bytes]]:
+    """Signatures of a set's parts and its sketch, for its size class with the next and with the one before.
 
     Of the parts that two linked sets share, the fullest is never among the emptiest
     that are left out: at least as many parts are equal as are left out, and one more.
@@ -70,13 +83,14 @@ def _signatures(found: np.ndarray, percent: int) -> dict[int, np.ndarray]:
     np.cumsum(mix(found ^ np.uint64(0x5851F42D4C957F2D)), out=total[1:])
     signed = {}
     for lower in (own, own - 1) if own else (own,):
-        parts, keep = _parts(percent, int(least[lower + 2]) - 1)
+        largest = int(least[lower + 2]) - 1
+        parts, keep = _parts(percent, largest)
         cuts = np.concatenate(([0], np.searchsorted(found, _bounds(parts)), [n]))
         sizes, sums = np.diff(cuts).astype(np.uint64), total[cuts[1:]] - total[cuts[:-1]]
         if keep < parts:
             fullest = np.lexsort((sums, sizes))[parts - keep :]
             sizes, sums = sizes[fullest], sums[fullest]
-        signed[lower] = mix(sums + sizes * np.uint64(0x9E3779B97F4A7C15) + np.uint64(lower))
+        signed[lower] = mix(sums + sizes * np.uint64(0x9E3779B97F4A7C15) + np.uint64(lower)), _sketch(found, 1 << max(6, largest.bit_length() - 1))
     return signed
 
 
@@ -91,47 +105,64 @@ def _neighbours(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[first], ids[first], links
 
 
-def _sign(batches: Iterator[pa.RecordBatch], schema: pa.Schema, size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows for documents, and for the signatures and candidate links of a partition."""
+def _sign(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """A row for each document, and one for each signature of a partition and a set that has it.
+
+    ``key`` deals the rows out: all of a signature meet, documents spread evenly.
+    """
 
-    def rows(**columns) -> pa.RecordBatch:
-        n = len(next(iter(columns.values())))
-        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
+    def rows(key: np.ndarray, node: np.ndarray | None, docs: list | None) -> pa.RecordBatch:
+        member = pa.nulls(len(key), _MEMBER) if docs is None else pa.StructArray.from_arrays(docs, fields=list(_MEMBER))
+        return pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.nulls(len(key), pa.int64()) if node is None else pa.array(node), member], ["key", "node", "member"])
 
     signed, owners = [], []
     for batch in batches:
-        ids, key = batch.column(0), batch.column(2)
+        ids, text_key = batch.column(0), batch.column(2)
         for first, last, data, offsets in text_slices(batch.column(1)):
             hashes, at = words(data, offsets, NOT_SPACE)
             sets, counts = np.zeros(last - first, np.int64), np.zeros(last - first, np.int64)
-            nodes = []
+            nodes, sketches = ([None] * (last - first), [None] * (last - first)), ([None] * (last - first), [None] * (last - first))
             for i in range(last - first):
                 found = shingles(hashes[at[i] : at[i + 1]], size)
-                nodes.append([])
                 if len(found):
                     counts[i] = len(found)
                     sets[i] = mix(np.add.reduce(mix(found), keepdims=True) + np.uint64(len(found))).view(np.int64)[0]
-                    for lower, marks in _signatures(found, percent).items():
+                    for k, (lower, (marks, sketch)) in enumerate(_signatures(found, percent).items()):
                         # A node for each pair of classes: candidates do not chain from one size to all others.
-                        nodes[i].append(int(mix(sets[i : i + 1].view(np.uint64) + np.uint64(lower + 1)).view(np.int64)[0]))
+                        nodes[k][i] = int(mix(sets[i : i + 1].view(np.uint64) + np.uint64(lower + 1)).view(np.int64)[0])
+                        sketches[k][i] = sketch
                         signed.append(marks.view(np.int64))
-                        owners.append(np.full(len(marks), nodes[i][-1]))
-            yield rows(
-                doc_id=ids.slice(first, last - first), text_key=key.slice(first, last - first), set_id=pa.array(sets, mask=counts == 0), n_shingles=counts, nodes=nodes
-            )
+                        owners.append(np.full(len(marks), nodes[k][i]))
+            n = last - first
+            spread = mix(np.arange(n, dtype=np.uint64) + sets.view(np.uint64)).view(np.int64)
+            columns = [ids.slice(first, n), text_key.slice(first, n), pa.array(sets, mask=counts == 0), counts, nodes[0], sketches[0], nodes[1], sketches[1]]
+            yield rows(spread, None, [pa.array(c, f.type) if isinstance(c, (list, np.ndarray)) else c for c, f in zip(columns, _MEMBER)])
     if signed:
         # One row for each signature and partition: what many documents share stays small.
         keys, least, links = _neighbours(np.concatenate(signed), np.concatenate(owners))
-        yield rows(signature=keys, node=least)
-        yield rows(node=links[0], other=links[1])
+        yield rows(keys, least, None)
+        # Sets that met here already share a signature of their own.
+        own = mix(links[0].view(np.uint64) + mix(links[1].view(np.uint64))).view(np.int64)
+        yield rows(np.tile(own, 2), links.ravel(), None)
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links through the sets that share a signature; all rows of one are in this partition."""
-    table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-    if table is not None and len(table):
-        _, _, links = _neighbours(table.column("signature").to_numpy(), table.column("node").to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["src", "dst"])
+    """Documents as they come, then links through the sets that share a signature; all rows of one are in this partition."""
+    keys, nodes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for batch in batches:
+        is_link = batch.column("node").is_valid()
+        links, docs = batch.filter(is_link), batch.filter(pc.invert(is_link))
+        keys.append(links.column("key").to_numpy())
+        nodes.append(links.column("node").to_numpy())
+        if len(docs):
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(docs), pa.int64())] * 2 + [docs.column("member")], ["src", "dst", "member"])
+    _, _, links = _neighbours(np.concatenate(keys), np.concatenate(nodes))
+    yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1]), pa.nulls(links.shape[1], _MEMBER)], ["src", "dst", "member"])
+
+
+def _least_overlap(n: np.ndarray, percent: int) -> np.ndarray:
+    """For each pair of set sizes, the overlap with 100 * overlap >= percent * (a + b - overlap)."""
+    return -((-percent * (n[:, None] + n[None, :])) // (100 + percent))
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -139,8 +170,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     n = np.array([len(s) for s in sets], np.int64)
     rows = np.repeat(np.arange(len(sets)), n)
     _, columns, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # 100 * overlap >= percent * (a + b - overlap)
-    needed = -((-percent * (n[:, None] + n[None, :])) // (100 + percent))
+    needed = _least_overlap(n, percent)
     alive = np.minimum.outer(n, n) >= needed
     np.fill_diagonal(alive, False)
     rank = np.full(len(times), -1)
@@ -178,6 +208,34 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return member, root[member]
 
 
+def near_sketches(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may have a Jaccard similarity of ``percent`` or more, by their sketches: a boolean matrix."""
+    width = -(-max(map(len, sketches)) // 8) * 8
+    bits = np.frombuffer(b"".join(s.ljust(width, b"\0") for s in sketches), np.uint64).reshape(len(sketches), -1)
+    most = sizes[:, None] + sizes[None, :] - 2 * _least_overlap(sizes, percent)
+    near = np.zeros(most.shape, bool)
+    for i in range(len(bits) - 1):
+        near[i, i + 1 :] = np.bitwise_count(bits[i + 1 :] ^ bits[i]).sum(1, dtype=np.int64) <= most[i, i + 1 :]
+    return near | near.T
+
+
+def _sift(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    member, root = spanning_links(near_sketches(block["sketch"].tolist(), block["n_shingles"].to_numpy(), percent))
+    nodes = block["node"].to_numpy()
+    return pd.DataFrame({"src": nodes[member], "dst": nodes[root]})
+
+
+def _blocks(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``sets`` (by ``node``) with their ``component``, number of ``blocks`` in it and ``own`` block."""
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    return groups.join(sizes, "component").join(sets, "node").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+
+
+def _pairs() -> Column:
+    """The pairs of blocks that a set takes part in; each pair of sets meets in one of them."""
+    return F.explode(F.expr("transform(sequence(0, blocks - 1), b -> struct(least(b, own) AS a, greatest(b, own) AS b))"))
+
+
 def _multiply(block: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
     block = block.drop_duplicates("set_id").reset_index(drop=True)
     sets: list[np.ndarray] = []
@@ -200,26 +258,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     and never names one that has another id. Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    schema = "doc_id long, text_key long, set_id long, n_shingles long, signature long, node long, other long, nodes array<long>"
-    arrow = pa.schema([(c.split()[0], pa.list_(pa.int64()) if "array" in c else pa.int64()) for c in schema.split(", ")])
-    signed = write_scratch(texts.mapInArrow(lambda b: _sign(b, arrow, shingle_words, percent), schema), "signed")
-    members = signed.where("n_shingles IS NOT NULL").select("doc_id", "text_key", "set_id", "n_shingles", "nodes")
-    shared = signed.where("signature IS NOT NULL").select("signature", "node").repartition("signature").mapInArrow(_candidates, "src long, dst long")
-    near = signed.where("other IS NOT NULL").select(F.col("node").alias("src"), F.col("other").alias("dst"))
-    groups = link_components(shared.unionByName(near))
+    signed = texts.mapInArrow(lambda b: _sign(b, shingle_words, percent), f"key long, node long, {_MEMBER_SQL}")
+    signed = write_scratch(signed.repartition("key").mapInArrow(_candidates, f"src long, dst long, {_MEMBER_SQL}"), "signed")
+    members = signed.where("member IS NOT NULL").select("member.*")
+    groups = link_components(signed.where("src IS NOT NULL").select("src", "dst"))
 
     # One text stands for each set; groups of many sets are cut into blocks, and each pair of blocks meets once.
-    group_sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    speakers = members.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("text_key", "doc_id", "nodes")).alias("m"))
-    speakers = speakers.select("set_id", "m", F.explode("m.nodes").alias("node"))
-    chosen = groups.join(group_sizes, "component").join(speakers, "node")
-    chosen = chosen.select("set_id", "component", "blocks", F.col("m.text_key").alias("text_key"), F.coalesce("m.doc_id", F.lit(0)).alias("id"))
-    chosen = write_scratch(chosen.withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")), "chosen")
+    speakers = members.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(F.struct("text_key", F.coalesce("doc_id", F.lit(0)).alias("id"), "n_shingles", "node", "sketch", "node_below", "sketch_below")).alias("m"))
+    both = F.explode(F.array(F.struct("m.node", "m.sketch"), F.struct(F.col("m.node_below").alias("node"), F.col("m.sketch_below").alias("sketch"))))
+    speakers = speakers.select("set_id", "m.text_key", "m.id", "m.n_shingles", both.alias("z")).select("*", "z.node", "z.sketch").drop("z")
+    sketched = write_scratch(_blocks(groups, speakers), "sketched")
+    sifted = sketched.select("component", "node", "n_shingles", "sketch", _pairs().alias("pair")).groupBy("component", "pair")
+    groups = link_components(sifted.applyInPandas(lambda b: _sift(b, percent), "src long, dst long"))
+    chosen = write_scratch(_blocks(groups, sketched.select("node", "set_id", "text_key", "id")), "chosen")
     # Most texts are near no other; a Bloom filter keeps them out of the shuffle.
     asked = ask(texts, "text_key", members_filter(chosen, "text_key"), "near").where("near")
     wanted = asked.select(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key", "text").join(chosen, ["text_key", "id"])
-    pair = F.explode(F.expr("transform(sequence(0, blocks - 1), b -> struct(least(b, own) AS a, greatest(b, own) AS b))"))
-    blocks = wanted.select("component", "set_id", "text", pair.alias("pair"))
+    blocks = wanted.select("component", "set_id", "text", _pairs().alias("pair"))
     links = blocks.groupBy("component", "pair").applyInPandas(lambda b: _multiply(b, shingle_words, percent), "src long, dst long")
     linked = link_components(links)
 

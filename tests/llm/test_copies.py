@@ -16,7 +16,7 @@ from fleetloom.llm.bloom import ask, members_filter, repeats_filter
 from fleetloom.llm.embedding_links import link_embeddings
 from fleetloom.llm.exact_copies import find_exact_copies
 from fleetloom.llm.repeated_lines import drop_repeated_lines
-from fleetloom.llm.shingle_join import drop_near_duplicates, linked_pairs, near_duplicates
+from fleetloom.llm.shingle_join import _sketch, drop_near_duplicates, linked_pairs, near_duplicates, near_sketches
 
 
 def test_bloom_filters_miss_nothing(spark):
@@ -63,6 +63,15 @@ def test_block_product_drops_no_pair():
             assert linked[a, b] == (a != b and 100 * both >= 60 * (len(sets[a]) + len(sets[b]) - both))
 
 
+def test_sketches_keep_linked_pairs_and_part_sets_with_a_shared_passage():
+    rng = np.random.default_rng(1)
+    one, other = rng.integers(0, 1 << 63, (2, 1000), dtype=np.uint64)
+    # Linked just so (900 of 1100), with half in common, and with nothing in common.
+    sets = [one, np.concatenate([one[:900], other[:100]]), np.concatenate([one[500:], other[500:]]), other]
+    near = near_sketches([_sketch(s, 512) for s in sets], np.array([1000] * 4), 80)
+    assert near[0, 1] and near[1, 0] and near.sum() == 2
+
+
 def test_repeated_passage_stays_once(spark):
     shared = "one two three\nfour five six"
     long_line = " ".join(f"w{i}" for i in range(60))
