@@ -68,7 +68,7 @@ def test_sketches_keep_linked_pairs_and_part_sets_with_a_shared_passage():
     one, other = rng.integers(0, 1 << 63, (2, 1000), dtype=np.uint64)
     # Linked just so (900 of 1100), with half in common, and with nothing in common.
     sets = [one, np.concatenate([one[:900], other[:100]]), np.concatenate([one[500:], other[500:]]), other]
-    near = near_sketches([_sketch(s, 512) for s in sets], np.array([1000] * 4), 80)
+    near = near_sketches([_sketch(s, 1024) for s in sets], np.array([1000] * 4), 80)
     assert near[0, 1] and near[1, 0] and near.sum() == 2
 
 
