@@ -11,58 +11,54 @@ from fleetloom.session import read_table
 
 #: A line of so many words counts as a passage of its own.
 PASSAGE_WORDS = 50
-#: Inside a run of repeated lines, one in so many lines ends a chunk.
-LINES_PER_CHUNK = 4
 
-# Lines that end a chunk: where the run of repeated lines ends, around lines that are passages
-# of their own, and where the hash over the last two lines says so.
-_ENDS = f"""
-filter(sequence(0, size(run) - 1), i ->
-    i = size(run) - 1
-    OR run[i + 1].pos <> run[i].pos + 1
-    OR run[i].words >= {PASSAGE_WORDS}
-    OR run[i + 1].words >= {PASSAGE_WORDS}
-    OR (i > 0 AND pmod(xxhash64(run[i - 1].h, run[i].h), {LINES_PER_CHUNK}) = 0))
+# The shortest passages of a text: two lines with nothing but empty ones between, and each long line.
+# The lambda binds the lines, so that a text is split once and not for each of them.
+_PASSAGES = f"""
+flatten(transform(array(filter(transform(split(text, '\n', -1), (l, i) -> named_struct('pos', i, 'line', l)), x -> x.line <> '')), lines -> concat(
+    zip_with(slice(lines, 1, greatest(size(lines) - 1, 0)), slice(lines, 2, size(lines)), (a, b) ->
+        named_struct('start', a.pos, 'end', b.pos, 'bytes', concat(a.line, repeat('\n', b.pos - a.pos), b.line))),
+    transform(filter(lines, x -> octet_length(x.line) - octet_length(replace(x.line, ' ', '')) + 1 >= {PASSAGE_WORDS}), x ->
+        named_struct('start', x.pos, 'end', x.pos, 'bytes', x.line)))))
 """
-_CHUNKS = """
-transform(ends, (e, k) -> named_struct(
-    'start', run[if(k = 0, 0, ends[k - 1] + 1)].pos,
-    'lines', slice(run, if(k = 0, 1, ends[k - 1] + 2), if(k = 0, e + 1, e - ends[k - 1]))))
+_LEFT = """
+transform(array(split(text, '\n', -1)), lines ->
+    array_join(transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i]), '\n'))[0]
 """
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with each repeated passage kept only where it occurs first.
 
-    Lines that occur once are told apart by a Bloom filter of line hashes. The others form
-    runs, which are cut into chunks where a rolling hash over their line hashes says so: the
-    cuts move with the text, so a shared passage is cut alike wherever it stands. A chunk
-    goes if it has two lines or more, or 50 words or more, and its very bytes occur
-    earlier: in a document of lower id (null ids last) or further up in the same one.
+    A passage is two lines or more, or one line of 50 words or more. One of many lines occurs
+    earlier only if each two lines that follow each other in it do, so it is enough to look
+    for these pairs: a line goes if it is in a pair, or is a long line, whose very bytes occur
+    earlier, in a document of lower id (null ids last) or further up in the same one. The
+    first place of every single line is kept, so no line is lost altogether.
+
+    A Bloom filter of hashes tells most passages that occur once apart, before any is shuffled.
+    Those that it lets through are counted exactly, so it has no effect on the result.
 
     Every row and column stays; only the text column changes, by whole lines. A null text
-    stays null, and empty lines never form a chunk. Rows that repeat id and text are
+    stays null. Empty lines go only inside a passage. Rows that repeat id and text are
     treated alike, so such a repeated row keeps what the first keeps.
     """
     text, key = F.coalesce(F.col(text_column), F.lit("")), F.xxhash64(F.col(id_column), F.col(text_column))
     keyed = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), text.alias("text"), key.alias("key"))
-    lines = keyed.select("id", "key", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line")).where("line <> ''").withColumn("h", F.xxhash64("line"))
-    shared = ask(lines, "h", repeats_filter(lines.select("h"), "h"), "maybe").where("maybe")
-    line = F.struct("pos", "h", F.size(F.split("line", " ")).alias("words"), "line")
-    runs = shared.groupBy("key").agg(F.min("id").alias("id"), F.sort_array(F.collect_set(line)).alias("run"))
-    chunks = runs.withColumn("ends", F.expr(_ENDS)).select("id", "key", F.explode(F.expr(_CHUNKS)).alias("c"))
-    chunks = chunks.where(f"size(c.lines) > 1 OR c.lines[0].words >= {PASSAGE_WORDS}").select(
-        "key", F.col("c.start").alias("start"), F.size("c.lines").alias("n"), F.array_join("c.lines.line", "\n").alias("bytes"), F.struct(F.col("id").isNull().alias("last"), "id", "key", "c.start").alias("place")
-    )
-    chunks = write_scratch(chunks, "chunks")
-    # Grouping by the text itself compares bytes; equal hashes are not enough to remove a passage.
-    firsts = write_scratch(chunks.groupBy("bytes").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"), "firsts")
-    again = chunks.join(firsts, "bytes").where("place <> first")
-    gone = write_scratch(again.groupBy("key").agg(F.flatten(F.collect_list(F.expr("sequence(start, start + n - 1)"))).alias("gone")), "gone")
+    passages = keyed.select("id", "key", F.explode(F.expr(_PASSAGES)).alias("p")).select("id", "key", "p.*").withColumn("h", F.xxhash64("bytes"))
+    maybe = ask(passages, "h", repeats_filter(passages.select("h"), "h"), "maybe").where("maybe")
+    # A SHA-256 stands for the bytes, which are many times as long; 64-bit hashes are not enough to remove a passage.
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "key", "start", "end").alias("place")
+    maybe = write_scratch(maybe.select(F.unhex(F.sha2("bytes", 256)).alias("digest"), place), "passages")
+    firsts = write_scratch(maybe.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"), "firsts")
+    again = maybe.join(firsts, "digest").where("place <> first")
+    # In a line that repeats over and over, a pair may overlap its own first place, which stays.
+    start = F.expr("if(place.key = first.key AND place.start <= first.end, first.end + 1, place.start)")
+    spans = again.select("place.key", F.sequence(start, F.col("place.end")).alias("span"))
+    gone = write_scratch(spans.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("span"))).alias("gone")), "gone")
     # Documents that lose nothing do not shuffle, but for the few that the filter takes for others.
     asked = ask(keyed, "key", members_filter(gone, "key"), "cut")
-    left = F.expr("array_join(filter(split(text, '\n', -1), (l, i) -> NOT array_contains(gone, i)), '\n')")
-    cut = asked.where("cut").join(gone, "key", "left").withColumn("text", F.when(F.col("gone").isNull(), F.col(f"doc.`{text_column}`")).otherwise(left))
+    cut = asked.where("cut").join(gone, "key", "left").withColumn("text", F.when(F.col("gone").isNull(), F.col(f"doc.`{text_column}`")).otherwise(F.expr(_LEFT)))
     return asked.where("NOT cut").select("doc.*").unionByName(cut.select(F.col("doc").withField(f"`{text_column}`", F.col("text")).alias("doc")).select("doc.*"))
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import sys
 from collections import Counter, defaultdict
 
@@ -83,6 +84,35 @@ def test_repeated_passage_stays_once(spark):
     assert got[5].key == "k" and got[5].h == 2
 
 
+def without_repeats(rows):
+    """Texts by id, less each pair of lines and each line of 50 words that occurs further up or in a lower id."""
+    seen, left = {}, {}
+    for i, text in sorted(rows):
+        lines, gone = text.split("\n"), set()
+        own = [k for k, line in enumerate(lines) if line]
+        for a, b in [*zip(own, own[1:]), *((k, k) for k in own if len(lines[k].split(" ")) >= 50)]:
+            doc, end = seen.setdefault("\n".join(lines[a : b + 1]), (i, b))
+            if (doc, end) != (i, b):
+                gone.update(range(max(a, end + 1) if doc == i else a, b + 1))
+        left[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    return left
+
+
+def test_repeated_passages_go_as_a_whole(spark):
+    rng = random.Random(5)
+    lines = [" ".join(rng.choices("abcdefgh", k=rng.choice([3, 9, 60]))) + f" {n}" for n in range(400)]
+    passages = [[*lines[k : k + 9], "", *lines[k + 9 : k + 11]] for k in range(0, 200, 20)]
+    rows = []
+    for i in range(60):
+        # A shared line that stands beside a passage is no part of it.
+        parts = [[f"only {i}"], rng.choice(passages), [rng.choice(lines[300:320])], [f"own {i}"], rng.choice(passages)[rng.randrange(5) :]]
+        rows.append((i, "\n".join(line for part in parts for line in part)))
+    rows += [(100, "la\nla\nla\nla"), (101, "so\nla\nla\nla")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == without_repeats(rows) and got[100] == "la\nla" and got[101] == "so"
+    assert all(sum("\n".join(p) in text for text in got.values()) <= 1 for p in passages)
+
+
 def test_repeated_lines_keep_all_rows(spark):
     rows = invented()
     got = drop_repeated_lines(frame(spark, rows)).collect()
