@@ -12,7 +12,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(__file__))
 from texts import SCHEMA, frame, invented, lower, near_groups
 
-from fleetloom.llm import embedding_links
+from fleetloom.llm import bloom, embedding_links
 from fleetloom.llm.bloom import ask, members_filter, repeats_filter
 from fleetloom.llm.embedding_links import link_embeddings
 from fleetloom.llm.exact_copies import find_exact_copies
@@ -113,6 +113,14 @@ def test_repeated_passages_go_as_a_whole(spark):
     assert all(sum("\n".join(p) in text for text in got.values()) <= 1 for p in passages)
 
 
+def test_repeated_lines_do_not_depend_on_the_filter(spark, monkeypatch):
+    rows = [r for r in invented() if r[0] not in (None, 10) and r[1]]
+    expected = without_repeats(rows)
+    # A filter of one word is full at once, and suspects every line.
+    monkeypatch.setattr(bloom, "WORDS", 1)
+    assert {r.doc_id: r.text for r in drop_repeated_lines(frame(spark, rows)).collect()} == expected
+
+
 def test_repeated_lines_keep_all_rows(spark):
     rows = invented()
     got = drop_repeated_lines(frame(spark, rows)).collect()
