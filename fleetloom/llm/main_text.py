@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,80 +14,210 @@ from pyspark.sql import functions as F
 
 from fleetloom.session import read_table
 
-#: Lines that are summed, and the characters at which their sum surges (and below which it dives).
-WINDOW_LINES, SURGE = 3, 1
-
-#: Elements that are never read as text, those whose text is not of the article, and those that end a line.
-RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "object", "canvas"}
-ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "label", "head"}
+#: Lines that are summed, and the characters outside links at which their sum surges (and below which it
+#: dives). On pages with little text, a quarter of the largest sum is enough.
+WINDOW_LINES, SURGE = 3, 80
+#: The share of a page's text, less doubtful elements, from which on an article or main element is taken for the article.
+ARTICLE_SHARE = 1 / 3
+
+#: Elements whose content is plain characters up to their end tag, and those that hold no text of the page.
+RAW = {"script", "style", "textarea", "title"}
+EMBEDDED = {"noscript", "iframe", "template", "svg", "object", "canvas", "annotation", "annotation-xml"}
+#: Elements whose text is not of the article, and those that end a line.
+ASIDE = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "select", "label", "head"}
 BLOCKS = {
-    "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
+    "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "form",
     "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 } | ASIDE
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Elements that are often left open: the next one of their kind ends them.
+OFTEN_OPEN = {"p", "li", "dd", "dt", "tr", "td", "th"}
+#: Elements whose paragraphs, lists and headings belong together.
+CONTAINERS = {"div", "section", "article", "main", "form", "center", "details"}
+#: Words in an element's class, id or role that speak against it, unless another word takes them back.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
     "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+NOT_ASIDE = {"has", "no", "with", "without", "free"}
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[!?][^>]*|(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*))>|<[a-zA-Z/!?][^>]*\Z""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
-def lines_of(page: str) -> Iterator[tuple[str, bool]]:
-    """Lines of a page without markup, and whether each may be of the article."""
-    stack: list[tuple[str, bool]] = []  # open elements that matter, and whether they are aside
-    aside, parts, at = 0, [], 0
-
-    def line() -> tuple[str, bool]:
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
-        return text, not aside
+class Line(NamedTuple):
+    text: str
+    weight: int  # characters outside links
+    container: int
+    within: frozenset[str]  # "article" and "main", if the line is in one
+
+
+class Doubt(NamedTuple):
+    """An element that may be no part of the article: its lines, and whether an article is among them."""
+
+    start: int
+    end: int
+    holds_article: bool
+
+
+def _speaks_against(rest: str) -> bool:
+    names = (set(re.split(r"[^a-z]+", name)) for m in _NAMES.findall(rest) for name in "".join(m).lower().split())
+    return any(words & ASIDE_NAMES and not words & NOT_ASIDE for words in names)
+
+
+def _element_ends(page: str, name: str) -> dict[int, int]:
+    """Where the elements of a name end, by the end of their start tags; those left open are missing."""
+    opened, ends = [], {}
+    for tag in re.finditer(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>", page, re.I):
+        if not tag[1]:
+            if not tag[0].endswith("/>"):
+                opened.append(tag.end())
+        elif opened:
+            ends[opened.pop()] = tag.end()
+    return ends
+
+
+def read_lines(page: str) -> tuple[list[Line], list[Doubt]]:
+    """Lines of a page without markup, less those that are surely not of the article, and doubtful elements."""
+    lines: list[Line] = []
+    doubts: list[Doubt] = []
+    stack: list[tuple[str, bool, int, int]] = []  # name, whether it is aside, first line if it is in doubt or -1, container
+    embedded: dict[str, dict[int, int]] = {}
+    articles: list[int] = []  # first lines of article and main elements
+    parts: list[str] = []
+    aside = at = linked = containers = 0
+    in_link = False
+
+    def end_line() -> None:
+        nonlocal linked, in_link
+        if parts:
+            text = " ".join(html.unescape("".join(parts)).split())
+            if text and not aside:
+                within = frozenset(n for n, *_ in stack if n in ("article", "main"))
+                lines.append(Line(text, max(0, len(text) - linked), stack[-1][3] if stack else 0, within))
+            parts.clear()
+        linked, in_link = 0, False
+
+    def close() -> str:
+        nonlocal aside
+        name, was_aside, start, _ = stack.pop()
+        aside -= was_aside
+        if start >= 0 and len(lines) > start:
+            doubts.append(Doubt(start, len(lines), any(a >= start for a in articles)))
+        return name
+
+    def add(text: str) -> None:
+        nonlocal linked
+        if text:
+            parts.append(text)
+            linked += len(text) if in_link else 0
 
     while found := _MARKUP.search(page, at):
-        parts.append(page[at : found.start()])
+        add(page[at : found.start()])
         at = found.end()
-        name = (found["name"] or "").lower()
+        name, rest = (found["name"] or "").lower(), found["rest"] or ""
         if name == "br":
             parts.append(" ")
+        elif name == "a":
+            in_link = not found["close"] and "href" in rest.lower()
         elif name in RAW and not found["close"]:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
+        elif name in EMBEDDED:
+            if not found["close"]:
+                if name not in embedded:
+                    embedded[name] = _element_ends(page, name)
+                at = embedded[name].get(at, at)
         elif found["close"]:
             if name in BLOCKS:
-                yield line()
-            if any(name == n for n, _ in stack):
-                while stack:
-                    open_name, was_aside = stack.pop()
-                    aside -= was_aside
-                    if open_name == name:
-                        break
+                end_line()
+            if any(name == n for n, *_ in stack):
+                while close() != name:
+                    pass
         elif name:
             if name in BLOCKS:
-                yield line()
-            marked = name in ASIDE or any(w in ASIDE_NAMES for m in _NAMES.findall(found["rest"]) for w in re.split(r"[^a-z]+", "".join(m).lower()))
+                end_line()
+                while stack and (stack[-1][0] in ("p", "head") or stack[-1][0] == name and name in OFTEN_OPEN):
+                    close()
+            top = name in ("html", "body", "article", "main")
             # An article's own header holds its title.
-            marked = marked and name not in ("html", "body", "article", "main") and not (name == "header" and any(n == "article" for n, _ in stack))
-            # Paragraphs and list items are often left open, so only elements that are always closed are followed.
-            if name not in VOID and (marked or name in BLOCKS - {"p", "li", "dd", "dt", "tr", "td", "th", "html", "body"}):
-                stack.append((name, marked))
-                aside += marked
-    parts.append(page[at:])
-    yield line()
+            is_aside = name in ASIDE and not (name == "header" and any(n == "article" for n, *_ in stack))
+            doubtful = not top and not is_aside and (name == "form" or _speaks_against(rest))
+            if name in ("article", "main") and not _speaks_against(rest):
+                articles.append(len(lines))
+            # Of the elements that are often left open, only doubtful ones are followed.
+            if name not in VOID and (is_aside or doubtful or name in BLOCKS - OFTEN_OPEN - {"html", "body"}):
+                containers += name in CONTAINERS
+                container = containers if name in CONTAINERS else stack[-1][3] if stack else 0
+                stack.append((name, is_aside, len(lines) if doubtful else -1, container))
+                aside += is_aside
+    add(page[at:])
+    end_line()
+    while stack:
+        close()
+    return lines, doubts
+
+
+def without_doubtful(lines: list[Line], doubts: list[Doubt]) -> list[Line]:
+    """The lines less doubtful elements, but for those that hold the article, most text or denser text than the rest."""
+    weights = np.array([line.weight for line in lines])
+    sure = np.ones(len(lines), bool)
+    for d in doubts:
+        if not d.holds_article and 2 * weights[d.start : d.end].sum() <= weights.sum():
+            sure[d.start : d.end] = False
+    density = weights[sure].mean() if sure.any() else 0
+    gone = np.zeros(len(lines), bool)
+    for d in doubts:
+        if not sure[d.start : d.end].any() and weights[d.start : d.end].mean() < density:
+            gone[d.start : d.end] = True
+    return [line for line, g in zip(lines, gone) if not g]
+
+
+def article_bounds(lines: list[Line]) -> tuple[int, int]:
+    """First line of the article and the one after its last, by the sums of neighbouring lines."""
+    weights = np.array([line.weight for line in lines])
+    if not weights.any():
+        weights = np.array([len(line.text) for line in lines])
+    sums = np.convolve(weights, np.ones(WINDOW_LINES, int))[WINDOW_LINES // 2 :][: len(lines)]
+    high = np.flatnonzero(sums >= min(SURGE, sums.max() / 4))
+    # Each stretch from a surge to a dive, by the lines that make them.
+    stretches = []
+    for s in np.split(high, np.flatnonzero(np.diff(high) > 1) + 1):
+        first, last = max(0, s[0] - 1), max(0, s[-1] - 1)
+        stretches.append((first + int(weights[first : s[0] + 2].argmax()), last + int(weights[last : s[-1] + 2].argmax()) + 1))
+    main = max(stretches, key=lambda s: weights[s[0] : s[1]].sum())
+    # Parts of the article may stand apart; notices and comments are less dense.
+    dense = weights[main[0] : main[1]].mean() / 2
+    own = {line.container for line in lines[main[0] : main[1]]}
+    parts = [s for s in stretches if weights[s[0] : s[1]].mean() >= dense or lines[s[0]].container in own]
+    start, end = min(s[0] for s in parts), max(s[1] for s in parts)
+    # Titles and short paragraphs beside the bounds are of the article if they are in the same container.
+    while start and lines[start - 1].container == lines[start].container:
+        start -= 1
+    while end < len(lines) and lines[end].container == lines[end - 1].container:
+        end += 1
+    return start, end
 
 
 def main_text(page: str) -> str:
-    """Text between the first surge and the last dive of a page's lines, one line per block."""
-    lines = [x for x in lines_of(page) if x[0]]
-    # Text outside the article weighs nothing, so menus and notices leave a gap in the distribution.
-    lengths = np.array([len(text) if own else 0 for text, own in lines])
-    if not lengths.any():
+    """Text between the surge and the dive of a page's lines, one line per block."""
+    lines, doubts = read_lines(page)
+    weighed = np.array([line.weight for line in lines])
+    for d in doubts:
+        if not d.holds_article:
+            weighed[d.start : d.end] = 0
+    for name in ("article", "main"):
+        inside = [name in line.within for line in lines]
+        if any(inside) and sum(line.weight for line, i in zip(lines, inside) if i) >= ARTICLE_SHARE * weighed.sum():
+            before = np.concatenate([[0], np.cumsum(inside)])
+            lines = [line for line, i in zip(lines, inside) if i]
+            doubts = [Doubt(int(before[d.start]), int(before[d.end]), d.holds_article) for d in doubts if before[d.start] < before[d.end]]
+            break
+    lines = without_doubtful(lines, doubts)
+    if not lines:
         return ""
-    sums = np.convolve(lengths, np.ones(WINDOW_LINES, int))[: len(lengths) + WINDOW_LINES - 1]
-    high = np.flatnonzero(sums >= SURGE)
-    surge, dive = high[0], high[-1] - WINDOW_LINES + 1
-    return "\n".join(text for text, own in lines[surge : dive + 1] if own)
+    start, end = article_bounds(lines)
+    return "\n".join(line.text for line in lines[start:end])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -145,6 +145,20 @@ def test_main_text_of_pages(spark):
     assert [tuple(r) for r in got] == [(1, "u", text), (None, None, ""), (1, "u", "")]
 
 
+# An invented sentence, long enough to weigh more than a menu.
+SENTENCE = "A long paragraph of the article, with enough words in it to weigh more than any menu on the page."
+
+
+def test_class_words_do_not_drop_the_article():
+    text = f"<h1>T</h1><p>{SENTENCE}</p><p>Bye.</p>"
+    expected = f"T\n{SENTENCE}\nBye."
+    for wrapper in ('div class="content has-sidebar"', 'div class="post no-comments"', 'div class="sidebar-right page"', 'form id="f"'):
+        assert main_text(f'<body><{wrapper}><article>{text}</article><div class="share">Send</div></{wrapper.split()[0]}>') == expected
+        assert main_text(f"<body><{wrapper}>{text}</{wrapper.split()[0]}>") == expected
+    comments = '<div class="comments"><p>I think so too</p><p>So do I</p></div>'
+    assert main_text(f"<body><div>{text}</div>{comments}") == expected
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for found in (pack_documents(none, read_tokenizer()), encode_pieces(none, read_model()), scan_licences(none)):
