@@ -159,6 +159,13 @@ def test_class_words_do_not_drop_the_article():
     assert main_text(f"<body><div>{text}</div>{comments}") == expected
 
 
+def test_article_ends_where_the_text_surges_and_dives():
+    menu = '<div class="top-links">Home | News</div><div class="more"><a href="/s">Sport and other things</a></div>'
+    readers = "<div class='talk'><p>Nice one</p><p>Me too</p><p>Thanks</p><p>Cheers</p></div>"
+    page = f"<body>{menu}<div><h1>T</h1><p>{SENTENCE}</p><p>Yes.</p><p>No.</p><p>Yes.</p><p>No.</p><p>{SENTENCE}</p><p>Bye.</p></div>{readers}"
+    assert main_text(page) == f"T\n{SENTENCE}\nYes.\nNo.\nYes.\nNo.\n{SENTENCE}\nBye."
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for found in (pack_documents(none, read_tokenizer()), encode_pieces(none, read_model()), scan_licences(none)):
