@@ -166,6 +166,13 @@ def test_article_ends_where_the_text_surges_and_dives():
     assert main_text(page) == f"T\n{SENTENCE}\nYes.\nNo.\nYes.\nNo.\n{SENTENCE}\nBye."
 
 
+def test_drawings_and_formulas_take_no_text_along():
+    assert main_text('<p>one <svg width="1"/>two</p><p>three <svg><text>no</text></svg>four</p>') == "one two\nthree four"
+    assert main_text("<p>one</p><canvas><p>two</p><object data='x'><p>three</p><canvas>no</canvas>") == "one\ntwo\nthree"
+    assert main_text("<p>So <math><mi>a</mi><mo>=</mo><mi>b</mi></math>.</p>") == "So a=b."
+    assert main_text("<p>one</p><script>never ended <p>two</p>") == "one"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for found in (pack_documents(none, read_tokenizer()), encode_pieces(none, read_model()), scan_licences(none)):
