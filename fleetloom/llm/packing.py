@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetloom.session import read_table
 
+#: Window lengths that documents are routed to, each half of the one before.
+TIERS = 3
 #: Tokens that a task gathers before it packs them.
 POOL_TOKENS = 1 << 20
 #: Sequences of a training step.
@@ -40,12 +42,14 @@ def byte_level_encoding(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in spec["added_tokens"]})
 
 
-def fill_windows(pieces: list[tuple[int, int, int]], window: int, last: bool) -> tuple[list[list[tuple[int, int, int]]], list[tuple[int, int, int]]]:
+def fill_windows(pieces: list[tuple[int, int, int]], window: int, last: bool, tiers: int = TIERS) -> tuple[list[list[tuple[int, int, int]]], list[tuple[int, int, int]]]:
     """Fill windows with ``(document, start, length)``; return them, and what is left for later.
 
-    Pieces of a whole window go first. A window then takes the longest piece left, and its gap the
-    longest pieces that fit; what remains of the gap is cut from the longest piece. With
-    ``last``, the rest goes to windows of half the length, and so on, so nothing is padded.
+    Pieces of a whole window go first. Then each piece longer than half a window begins one, and its
+    gap takes the longest pieces that fit, all of them shorter; what remains of the gap is cut from the
+    shortest piece. Shorter pieces that no gap takes go to windows of half the length, and so on for
+    ``tiers`` lengths; the shortest windows take all that is left. With ``last``, the rest goes to
+    still shorter windows, so nothing is padded.
     """
     windows, by_size = [], []
     for doc, start, length in pieces:
@@ -56,7 +60,7 @@ def fill_windows(pieces: list[tuple[int, int, int]], window: int, last: bool) ->
             by_size.append((length, doc, start))
     by_size.sort()
     left = sum(p[0] for p in by_size)
-    while left >= window:
+    while left >= window and (tiers == 1 or by_size[-1][0] > window // 2):
         filled, gap = [], window
         while gap:
             fits = bisect_right(by_size, (gap, float("inf"), 0))
@@ -68,8 +72,8 @@ def fill_windows(pieces: list[tuple[int, int, int]], window: int, last: bool) ->
         windows.append(filled)
         left -= window
     rest = [(doc, start, length) for length, doc, start in by_size]
-    if last and rest and window > 1:
-        shorter, rest = fill_windows(rest, window // 2, last)
+    if rest and window > 1 and (last or left >= window):
+        shorter, rest = fill_windows(rest, window // 2, last, max(1, tiers - 1))
         windows += shorter
     return windows, rest
 
@@ -133,9 +137,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, id_colum
 
     ``tokenizer`` is the JSON text of a byte-level BPE tokenizer. Each document is its ids and
     an end id; a null or empty text is the end id alone. Every partition packs its own
-    documents, so nothing is shuffled: long documents fill windows of their own, short ones
-    are matched to fill the rest, and what is left at the end goes to windows of 1024, 512
-    and so on. All windows are full.
+    documents, so nothing is shuffled. Documents go to windows of 2048, 1024 or 512 tokens by
+    their length, short ones also fill the gaps of long windows, and what is left at the end
+    goes to windows of 256, 128 and so on. All windows are full.
 
     Returns one row per piece: ``doc_id`` (as given; null and repeated ids too), ``start`` in
     the document, ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``, ``sequence_id``,

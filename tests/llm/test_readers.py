@@ -16,7 +16,7 @@ from texts import SCHEMA, frame, invented, lower
 from fleetloom.llm.languages import learn_languages, predict_languages
 from fleetloom.llm.licences import NAMES, scan_licences
 from fleetloom.llm.main_text import extract_main_text, main_text
-from fleetloom.llm.packing import pack_documents, read_tokenizer
+from fleetloom.llm.packing import fill_windows, pack_documents, read_tokenizer
 from fleetloom.llm.pieces import CharacterMap, PieceEncoder, encode_pieces, read_model
 from fleetloom.llm.toxicity import Lexicon, density, labelled_sample, learn_lexicon, score_toxicity
 
@@ -43,6 +43,17 @@ def test_packing_holds_every_token_once(spark):
     assert all(len(s) <= 8 and len({w for w, _ in s}) == 1 for s in steps.values())
 
 
+def test_documents_go_to_windows_of_their_length():
+    lengths = [5000] * 3 + [1500] * 40 + [700] * 100 + [100] * 900
+    windows, left = fill_windows([(i, 0, n) for i, n in enumerate(lengths)], 2048, False)
+    longest = defaultdict(list)
+    for pieces in windows:
+        longest[sum(p[2] for p in pieces)].append(max(p[2] for p in pieces))
+    assert {n: len(of) for n, of in longest.items() if n > 512} == {2048: 46, 1024: 103} and len(longest[512]) > 60
+    assert all(2 * m > n for n in (2048, 1024) for m in longest[n]) and len(longest) == 3
+    assert sum(n * len(of) for n, of in longest.items()) + sum(p[2] for p in left) == sum(lengths)
+
+
 def test_pieces_are_the_library_s_and_cover_the_text(spark):
     rows = invented()
     library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
