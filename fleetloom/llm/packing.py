@@ -38,6 +38,8 @@ def byte_level_encoding(tokenizer: str) -> tiktoken.Encoding:
     byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
     spec = json.loads(tokenizer)
     special = {t["content"] for t in spec["added_tokens"]}
+    if any(t[k] for t in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
     ranks = {bytes(byte_of[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
     return tiktoken.Encoding("byte-level", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in spec["added_tokens"]})
 
@@ -123,7 +125,7 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int) -> Ite
 
     for batch in batches:
         for name, text in zip(batch.column(0), batch.column(1)):
-            ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+            ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
             pool[number], names[number] = ids, name
             waiting.append((number, 0, len(ids)))
             number, held = number + 1, held + len(ids)
@@ -136,7 +138,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, id_colum
     """Lay the tokens of all documents into windows of ``window`` (a power of two) or shorter.
 
     ``tokenizer`` is the JSON text of a byte-level BPE tokenizer. Each document is its ids and
-    an end id; a null or empty text is the end id alone. Every partition packs its own
+    an end id; a null or empty text is the end id alone. The text of an added token, such as
+    ``<|endoftext|>``, is that token's id. Every partition packs its own
     documents, so nothing is shuffled. Documents go to windows of 2048, 1024 or 512 tokens by
     their length, short ones also fill the gaps of long windows, and what is left at the end
     goes to windows of 256, 128 and so on. All windows are full.

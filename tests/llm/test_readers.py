@@ -54,6 +54,17 @@ def test_documents_go_to_windows_of_their_length():
     assert sum(n * len(of) for n, of in longest.items()) + sum(p[2] for p in left) == sum(lengths)
 
 
+def test_added_tokens_in_a_text_have_their_own_ids(spark):
+    # Made up for the test: texts that hold the name of the tokenizer's end token, whole and in part.
+    rows = list(enumerate(["a  <|endoftext|>  b", "<|endoftext|><|endoftext|>", "x\n\n<|endoftext|>\n é", "<|endof <|endoftext|"]))
+    library = Tokenizer.from_str(read_tokenizer())
+    got = defaultdict(dict)
+    for r in pack_documents(frame(spark, rows), read_tokenizer()).collect():
+        got[r.doc_id][r.start] = r.ids
+    ids = {i: b"".join(p for _, p in sorted(d.items())) for i, d in got.items()}
+    assert ids == {i: np.array([*library.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for i, t in rows}
+
+
 def test_pieces_are_the_library_s_and_cover_the_text(spark):
     rows = invented()
     library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
