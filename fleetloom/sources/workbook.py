@@ -15,6 +15,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -29,6 +30,8 @@ _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
+#: Rows of a sheet that are handed on at once.
+CHUNK_ROWS = 10_000
 SCAN_SCHEMA = "_file string, sheet_name string, _row long, cells array<string>"
 
 
@@ -83,8 +86,8 @@ def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
     return v.text
 
 
-def decode_sheet(content: bytes, header_row: int, sheet: str | int | None = None) -> tuple[str, list[tuple[int, list[str | None]]]]:
-    """(sheet name, [(row number, cells)]) for the rows below ``header_row`` (0-based).
+def decode_sheet(content: bytes, header_row: int, sheet: str | int | None = None) -> Iterator[tuple[str, int, list[str | None]]]:
+    """(sheet name, row number, cells) of each row below ``header_row`` (0-based), as it is read.
 
     Row numbers are the spreadsheet's 1-based numbers; cells are indexed by column
     position, sparse cells filled with null.
@@ -92,7 +95,6 @@ def decode_sheet(content: bytes, header_row: int, sheet: str | int | None = None
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         strings = _shared_strings(zf)
         name, part = _sheet_part(zf, sheet)
-        rows = []
         with zf.open(part) as fh:
             for _, el in ElementTree.iterparse(fh):
                 if el.tag != _NS + "row":
@@ -105,19 +107,21 @@ def decode_sheet(content: bytes, header_row: int, sheet: str | int | None = None
                         col = _column_index(_CELL_REF.match(ref).group(1)) if ref else i
                         cells[col] = _cell_text(c, strings)
                     width = max(cells) + 1 if cells else 0
-                    rows.append((number, [cells.get(j) for j in range(width)]))
+                    yield name, number, [cells.get(j) for j in range(width)]
                 el.clear()
-        return name, rows
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
-        for path, content, header_row, sheet in zip(pdf["path"], pdf["content"], pdf["header_row"], pdf["sheet_name"]):
-            file_id = path.rsplit("/", 1)[-1].rsplit(".", 1)[0]
-            name, rows = decode_sheet(bytes(content), int(header_row), sheet if isinstance(sheet, str) else None)
-            out.extend((file_id, name, number, cells) for number, cells in rows)
-        yield pd.DataFrame(out, columns=["_file", "sheet_name", "_row", "cells"])
+        for file_id, content, header_row, sheet in zip(pdf["file_id"], pdf["content"], pdf["header_row"], pdf["sheet_name"]):
+            rows = decode_sheet(bytes(content), int(header_row), sheet if isinstance(sheet, str) else None)
+            while chunk := [(file_id, *row) for row in islice(rows, CHUNK_ROWS)]:
+                yield pd.DataFrame(chunk, columns=["_file", "sheet_name", "_row", "cells"])
+
+
+def decode_workbooks(books: DataFrame) -> DataFrame:
+    """Sheet rows of workbooks given as ``file_id``, ``content`` (bytes), ``header_row`` and ``sheet_name``."""
+    return books.select("file_id", "content", "header_row", "sheet_name").mapInPandas(_decode_batches, SCAN_SCHEMA)
 
 
 def scan_workbooks(spark: SparkSession, folder: str, headers: DataFrame) -> DataFrame:
@@ -128,7 +132,6 @@ def scan_workbooks(spark: SparkSession, folder: str, headers: DataFrame) -> Data
     a header entry are skipped; the join happens before any workbook bytes are decoded.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
-    keyed = files.select("path", "content", F.regexp_extract("path", r"([^/]+)\.[xX][lL][sS][xX]$", 1).alias("file_id"))
+    keyed = files.select("content", F.regexp_extract("path", r"([^/]+)\.[xX][lL][sS][xX]$", 1).alias("file_id"))
     spec = headers.select("file_id", "header_row", "sheet_name").dropDuplicates(["file_id"])
-    todo = keyed.join(spec, "file_id").select("path", "content", "header_row", "sheet_name")
-    return todo.mapInPandas(_decode_batches, SCAN_SCHEMA)
+    return decode_workbooks(keyed.join(spec, "file_id"))
