@@ -55,25 +55,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LanguageFilters:
-    """One cell holds a bit for each language; a run of bytes has two cells."""
+    """One cell holds a bit for each language, in as many words as they need; a run of bytes has two cells."""
 
     def __init__(self, known: dict[str, np.ndarray]):
         self.languages = sorted(known)
-        self.cells = np.zeros(CELLS, np.uint64)
-        for bit, lang in enumerate(self.languages):
+        self.cells = np.zeros((-(-len(known) // 64), CELLS), np.uint64)
+        for number, lang in enumerate(self.languages):
             for cell in _cells(known[lang]):
-                self.cells[cell] |= np.uint64(1 << bit)
-        bits = [(self.cells >> np.uint64(b)) & np.uint64(1) for b in range(len(self.languages))]
-        self.chance = np.array([b.mean() ** 2 for b in bits])
+                self.cells[number // 64, cell] |= np.uint64(1 << number % 64)
+        self.chance = np.array([self._knows(self.cells, n).mean() ** 2 for n in range(len(self.languages))])
+
+    @staticmethod
+    def _knows(masks: np.ndarray, number: int) -> np.ndarray:
+        return (masks[number // 64] >> np.uint64(number % 64)) & np.uint64(1) == 1
 
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each text's runs, the share that each language knows, less what is found by chance."""
         runs, inside = grams(data)
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[inside]
         first, second = _cells(runs[inside])
-        masks = self.cells[first] & self.cells[second]
+        masks = self.cells[:, first] & self.cells[:, second]
         total = np.maximum(np.bincount(text, minlength=len(offsets) - 1), 1)
-        hits = [np.bincount(text[(masks >> np.uint64(b)) & np.uint64(1) == 1], minlength=len(offsets) - 1) for b in range(len(self.languages))]
+        hits = [np.bincount(text[self._knows(masks, n)], minlength=len(offsets) - 1) for n in range(len(self.languages))]
         found = np.stack(hits, 1) / total[:, None] if hits else np.zeros((len(offsets) - 1, 0))
         return np.clip((found - self.chance) / (1 - self.chance), 0, 1)
 
@@ -82,7 +85,7 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column:
     """Filters of the runs of bytes that mark each language, from at most about ``most_texts`` texts.
 
     A run belongs to every language where it is at least half as common as where it is most
-    common. At most 64 languages; rows without text or language are left out.
+    common. Rows without text or language are left out.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     every = max(1.0, rows.count() / most_texts)
@@ -97,32 +100,41 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column:
     return LanguageFilters({lang: part["gram"].to_numpy(np.uint32) for lang, part in table.groupby("lang")})
 
 
-def _predict(batches: Iterator[pa.RecordBatch], filters: LanguageFilters) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last, data, offsets in text_slices(batch.column(1)):
-            shares = filters.shares(data, offsets)
-            best = shares.argmax(1) if filters.languages else np.zeros(last - first, int)
-            letters = np.concatenate([[0], np.cumsum(_LETTERS[data] | _LETTERS[LOWER[data]])])
-            plain = np.concatenate([[0], np.cumsum(_LETTERS[LOWER[data]] & (data < 0x80))])
-            names, scores = [], []
-            for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                # Without a letter from A to Z, look whether another character is a letter.
-                written = plain[b] > plain[a] or (letters[b] > letters[a] and any(c.isalpha() for c in data[a:b].tobytes().decode()))
-                known = written and bool(filters.languages)
-                names.append(filters.languages[best[i]] if known else UNKNOWN)
-                scores.append(float(shares[i, best[i]]) if known else 0.0)
-            yield pa.RecordBatch.from_arrays([*(c.slice(first, last - first) for c in batch.columns), pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
-
-
-def predict_languages(docs: DataFrame, filters: LanguageFilters, id_column: str | Column = "doc_id", text_column: str = "text") -> DataFrame:
-    """Each row's id (or any other column given), ``text``, ``lang_pred`` and ``score``.
+def _predict(texts: pa.Array, filters: LanguageFilters) -> pa.StructArray:
+    names: list[str] = []
+    scores: list[float] = []
+    for first, last, data, offsets in text_slices(texts):
+        shares = filters.shares(data, offsets)
+        best = shares.argmax(1) if filters.languages else np.zeros(last - first, int)
+        letters = np.concatenate([[0], np.cumsum(_LETTERS[data] | _LETTERS[LOWER[data]])])
+        plain = np.concatenate([[0], np.cumsum(_LETTERS[LOWER[data]] & (data < 0x80))])
+        for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
+            # Without a letter from A to Z, look whether another character is a letter.
+            written = plain[b] > plain[a] or (letters[b] > letters[a] and any(c.isalpha() for c in data[a:b].tobytes().decode()))
+            known = written and bool(filters.languages)
+            names.append(filters.languages[best[i]] if known else UNKNOWN)
+            scores.append(float(shares[i, best[i]]) if known else 0.0)
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+
+def language_of(text: str | Column, filters: LanguageFilters) -> Column:
+    """``struct<lang_pred, score>`` of a text; only the text goes to Python.
 
     The language that knows most of a text's runs of bytes wins; the score is their share. A
     text without letters, or null, is ``und`` with score 0.
     """
-    given = docs.select(F.col(id_column).alias("doc_id") if isinstance(id_column, str) else id_column.alias("doc_id"), F.col(text_column).alias("text"))
-    kind = given.schema["doc_id"].dataType.simpleString()
-    return given.mapInArrow(lambda b: _predict(b, filters), f"doc_id {kind}, text string, lang_pred string, score double")
+
+    @F.arrow_udf("lang_pred string, score double")
+    def found(texts: pa.Array) -> pa.Array:
+        return _predict(texts, filters)
+
+    return found(text)
+
+
+def predict_languages(docs: DataFrame, filters: LanguageFilters, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Each row's id as ``doc_id``, ``text``, ``lang_pred`` and ``score``; see :func:`language_of`."""
+    found = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), language_of(text_column, filters).alias("found"))
+    return found.select("doc_id", "text", "found.*")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

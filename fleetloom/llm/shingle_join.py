@@ -39,6 +39,9 @@ from fleetloom.session import read_table
 BLOCK_ROWS = 512
 #: Shingles that are multiplied at a time.
 STRIP_COLUMNS = 4096
+#: Signatures that a task gathers before it hands them on, and rows that it hands on at once.
+GATHERED = 1 << 20
+BATCH_ROWS = 1 << 15
 
 # Flat fields: Arrow writes null lists in a time that grows with the square of a batch.
 _MEMBER_SQL = "member struct<doc_id: long, text_key: long, set_id: long, n_shingles: long, node: long, sketch: binary, node_below: long, sketch_below: binary>"
@@ -94,28 +97,40 @@ def _signatures(found: np.ndarray, percent: int) -> dict[int, tuple[np.ndarray,
     return signed
 
 
-def _neighbours(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, their least ids, and a chain of links through the ids of each key."""
+def _pair_links(ids: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Distinct links between ids that follow each other, where ``same`` says that their keys are equal."""
+    chain = same & (ids[1:] != ids[:-1])
+    return np.unique(np.sort(np.stack([ids[:-1][chain], ids[1:][chain]]), axis=0), axis=1) if chain.any() else np.empty((2, 0), np.int64)
+
+
+def _share_signatures(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each signature, with the least set that has it, and rows that link the others to it.
+
+    What many documents share stays small, and sets that met here already share a signature of their own.
+    """
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
     same = keys[1:] == keys[:-1]
-    chain = same & (ids[1:] != ids[:-1])
     first = np.concatenate(([True], ~same))[: len(keys)]
-    links = np.unique(np.stack([ids[:-1][chain], ids[1:][chain]]), axis=1) if chain.any() else np.empty((2, 0), np.int64)
-    return keys[first], ids[first], links
+    links = _pair_links(ids, same)
+    own = mix(links[0].view(np.uint64) + mix(links[1].view(np.uint64))).view(np.int64)
+    return np.concatenate([keys[first], own, own]), np.concatenate([ids[first], links[0], links[1]])
 
 
-def _sign(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and one for each signature of a partition and a set that has it.
+def _slices(names: tuple[str, str], a: np.ndarray, b: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Two columns of numbers and no document, in batches of bounded size."""
+    for at in range(0, len(a), BATCH_ROWS):
+        part = slice(at, at + BATCH_ROWS)
+        yield pa.RecordBatch.from_arrays([pa.array(a[part]), pa.array(b[part]), pa.nulls(len(a[part]), _MEMBER)], [*names, "member"])
 
-    ``key`` deals the rows out: all of a signature meet, documents spread evenly.
-    """
 
-    def rows(key: np.ndarray, node: np.ndarray | None, docs: list | None) -> pa.RecordBatch:
-        member = pa.nulls(len(key), _MEMBER) if docs is None else pa.StructArray.from_arrays(docs, fields=list(_MEMBER))
-        return pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.nulls(len(key), pa.int64()) if node is None else pa.array(node), member], ["key", "node", "member"])
+def _sign(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """A row for each document, and one for each signature and a set that has it.
 
-    signed, owners = [], []
+    ``key`` deals the rows out: all of a signature meet, documents spread evenly. Signatures are
+    handed on whenever ``GATHERED`` of them have come together, so memory does not grow with the partition.
+    """
+    signed, owners, gathered = [], [], 0
     for batch in batches:
         ids, text_key = batch.column(0), batch.column(2)
         for first, last, data, offsets in text_slices(batch.column(1)):
@@ -133,31 +148,41 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterato
                         sketches[k][i] = sketch
                         signed.append(marks.view(np.int64))
                         owners.append(np.full(len(marks), nodes[k][i]))
+                        gathered += len(marks)
+                if gathered >= GATHERED:
+                    yield from _slices(("key", "node"), *_share_signatures(np.concatenate(signed), np.concatenate(owners)))
+                    signed, owners, gathered = [], [], 0
             n = last - first
             spread = mix(np.arange(n, dtype=np.uint64) + sets.view(np.uint64)).view(np.int64)
             columns = [ids.slice(first, n), text_key.slice(first, n), pa.array(sets, mask=counts == 0), counts, nodes[0], sketches[0], nodes[1], sketches[1]]
-            yield rows(spread, None, [pa.array(c, f.type) if isinstance(c, (list, np.ndarray)) else c for c, f in zip(columns, _MEMBER)])
+            member = pa.StructArray.from_arrays([pa.array(c, f.type) if isinstance(c, (list, np.ndarray)) else c for c, f in zip(columns, _MEMBER)], fields=list(_MEMBER))
+            yield pa.RecordBatch.from_arrays([pa.array(spread), pa.nulls(n, pa.int64()), member], ["key", "node", "member"])
     if signed:
-        # One row for each signature and partition: what many documents share stays small.
-        keys, least, links = _neighbours(np.concatenate(signed), np.concatenate(owners))
-        yield rows(keys, least, None)
-        # Sets that met here already share a signature of their own.
-        own = mix(links[0].view(np.uint64) + mix(links[1].view(np.uint64))).view(np.int64)
-        yield rows(np.tile(own, 2), links.ravel(), None)
+        yield from _slices(("key", "node"), *_share_signatures(np.concatenate(signed), np.concatenate(owners)))
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as they come, then links through the sets that share a signature; all rows of one are in this partition."""
-    keys, nodes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    """Documents as they come, and links through the sets that share a signature.
+
+    The rows come sorted by ``key``, so one row is all that is carried from a batch to the next.
+    """
+    links, gathered = [], 0
+    last_key, last_node = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
-        is_link = batch.column("node").is_valid()
-        links, docs = batch.filter(is_link), batch.filter(pc.invert(is_link))
-        keys.append(links.column("key").to_numpy())
-        nodes.append(links.column("node").to_numpy())
+        is_mark = batch.column("node").is_valid()
+        marks, docs = batch.filter(is_mark), batch.filter(pc.invert(is_mark))
         if len(docs):
             yield pa.RecordBatch.from_arrays([pa.nulls(len(docs), pa.int64())] * 2 + [docs.column("member")], ["src", "dst", "member"])
-    _, _, links = _neighbours(np.concatenate(keys), np.concatenate(nodes))
-    yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1]), pa.nulls(links.shape[1], _MEMBER)], ["src", "dst", "member"])
+        keys = np.concatenate([last_key, marks.column("key").to_numpy()])
+        nodes = np.concatenate([last_node, marks.column("node").to_numpy()])
+        links.append(_pair_links(nodes, keys[1:] == keys[:-1]))
+        gathered += links[-1].shape[1]
+        last_key, last_node = keys[-1:], nodes[-1:]
+        if gathered >= GATHERED:
+            yield from _slices(("src", "dst"), *np.unique(np.concatenate(links, axis=1), axis=1))
+            links, gathered = [], 0
+    if gathered:
+        yield from _slices(("src", "dst"), *np.unique(np.concatenate(links, axis=1), axis=1))
 
 
 def _least_overlap(n: np.ndarray, percent: int) -> np.ndarray:
@@ -259,7 +284,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn("text_key", F.xxhash64("text"))
     signed = texts.mapInArrow(lambda b: _sign(b, shingle_words, percent), f"key long, node long, {_MEMBER_SQL}")
-    signed = write_scratch(signed.repartition("key").mapInArrow(_candidates, f"src long, dst long, {_MEMBER_SQL}"), "signed")
+    signed = write_scratch(signed.repartition("key").sortWithinPartitions("key").mapInArrow(_candidates, f"src long, dst long, {_MEMBER_SQL}"), "signed")
     members = signed.where("member IS NOT NULL").select("member.*")
     groups = link_components(signed.where("src IS NOT NULL").select("src", "dst"))
 

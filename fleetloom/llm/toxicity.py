@@ -88,12 +88,16 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
     return total / math.log2(8 + len(folded) / 8)
 
 
-def _densities(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+def _densities(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Density and score of each text."""
     automaton = _matcher(tuple(lexicon.weights.items()), lexicon.exceptions)
+    found = np.array([density(t.as_py() or "", automaton) for t in texts], float)
+    return found, 1 / (1 + np.exp(-np.clip(lexicon.slope * found + lexicon.offset, -30, 30)))
+
+
+def _score_rows(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = np.array([density(t.as_py() or "", automaton) for t in batch.column(1)])
-        scores = 1 / (1 + np.exp(-np.clip(lexicon.slope * found + lexicon.offset, -30, 30)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64()), pa.array(scores, pa.float64())], ["doc_id", "density", "score"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, _densities(batch.column(1), lexicon))], ["doc_id", "density", "score"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,14 +165,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     return docs.join(F.broadcast(chosen), docs[id_column] == chosen["label_id"]).select("text", chosen["toxic"])
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_column: str | Column = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per input row: ``doc_id`` (any column given), ``density`` and ``score`` from 0 to 1.
+def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per input row: ``doc_id``, ``density`` and ``score`` from 0 to 1.
 
     A null text counts as empty, with density 0. Rows with null or repeated ids are scored alike.
     """
-    given = docs.select((F.col(id_column) if isinstance(id_column, str) else id_column).alias("doc_id"), F.col(text_column))
+    given = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column))
     kind = given.schema["doc_id"].dataType.simpleString()
-    return given.mapInArrow(lambda b: _densities(b, lexicon), f"doc_id {kind}, density double, score double")
+    return given.mapInArrow(lambda b: _score_rows(b, lexicon), f"doc_id {kind}, density double, score double")
+
+
+def toxicity_of(text: str | Column, lexicon: Lexicon) -> Column:
+    """The score of a text from 0 to 1, as a column; only the text goes to Python."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(_densities(texts, lexicon)[1])
+
+    return score(text)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

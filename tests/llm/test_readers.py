@@ -21,6 +21,15 @@ from fleetloom.llm.pieces import CharacterMap, PieceEncoder, encode_pieces, read
 from fleetloom.llm.toxicity import Lexicon, density, labelled_sample, learn_lexicon, score_toxicity
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    # Made-up languages: the letters of each are its own.
+    rng = random.Random(2)
+    rows = [(n, "".join(chr(0x4E00 + 50 * n + rng.randrange(12)) for _ in range(60)), f"l{n:02d}") for n in range(70) for _ in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = predict_languages(docs, learn_languages(docs)).collect()
+    assert len(found) == 210 and all(r.lang_pred == f"l{r.doc_id:02d}" and r.score > 0.9 for r in found)
+
+
 def test_packing_holds_every_token_once(spark):
     rows = [r for r in invented() if r[0] not in (None, 10)]
     library = Tokenizer.from_str(read_tokenizer())
