@@ -5,13 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetloom.llm.languages import UNKNOWN, learn_languages, predict_languages
+from fleetloom.llm.languages import UNKNOWN, language_of, learn_languages
 from fleetloom.llm.packing import pack_documents, read_tokenizer
 from fleetloom.llm.repeated_lines import drop_repeated_lines
 from fleetloom.llm.shingle_join import drop_near_duplicates
-from fleetloom.llm.toxicity import labelled_sample, learn_lexicon, score_toxicity
+from fleetloom.llm.toxicity import labelled_sample, learn_lexicon, toxicity_of
 from fleetloom.session import checkpoint_dir, read_table
 
 #: Below this share of known n-grams, a text is in none of the languages.
@@ -20,14 +19,14 @@ LEAST_KNOWN = 0.1
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
-    found = predict_languages(docs, learn_languages(docs), F.struct("*"))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_KNOWN)).select("doc_id.*")
+    found = language_of("text", learn_languages(docs))
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= LEAST_KNOWN))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon does not call toxic."""
     lexicon = learn_lexicon(labelled_sample(docs, read_table(spark, sf_dir, "labels")))
-    return score_toxicity(docs, lexicon, F.struct("*")).where("score < 0.5").select("doc_id.*")
+    return docs.where(toxicity_of("text", lexicon) < 0.5)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
