@@ -24,7 +24,7 @@ from fleetloom.operators.scratch import write_scratch
 from fleetloom.session import read_table
 
 #: Entries of the postings that a task holds before it hands them on.
-MOST_ENTRIES = 300_000
+MOST_ENTRIES = 1_000_000
 #: A term belongs to a language's vocabulary if so many of its documents have it.
 LEAST_DOCUMENTS = 30
 #: Added to each count, so that no probability is zero.
@@ -111,9 +111,13 @@ def term_frequencies(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, mo
 
 def _probability(times: Column, total: str) -> Column:
     """The smoothed share in whole parts of ``SCALE``, exact for any count; 0 where no term is kept."""
-    whole = (F.col(total) + F.col("vocabulary") * PRIOR).cast("decimal(20,0)")
-    share = F.call_function("div", (times + PRIOR).cast("decimal(19,0)") * F.lit(SCALE).cast("decimal(10,0)"), whole)
-    return F.when(F.col("vocabulary") > 0, share + 1).otherwise(0)
+
+    def share(whole: str, parts: str, of: str) -> Column:
+        return F.call_function("div", (times + PRIOR).cast(whole) * F.lit(SCALE).cast(parts), (F.col(total) + F.col("vocabulary") * PRIOR).cast(of))
+
+    # Only counts of billions need more than 64 bits.
+    exact = F.when(times < (1 << 62) // SCALE, share("long", "long", "long")).otherwise(share("decimal(19,0)", "decimal(10,0)", "decimal(20,0)"))
+    return F.when(F.col("vocabulary") > 0, exact + 1).otherwise(0)
 
 
 def _distances(block: pd.DataFrame) -> pd.DataFrame:

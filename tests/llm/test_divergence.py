@@ -11,7 +11,9 @@ import pytest
 sys.path.insert(0, os.path.dirname(__file__))
 from texts import lower
 
-from fleetloom.llm.divergence import source_divergence
+from pyspark.sql import functions as F
+
+from fleetloom.llm.divergence import _probability, source_divergence
 
 SCHEMA = "doc_id long, text string, lang string, source string, term string, value int"
 
@@ -58,3 +60,9 @@ def test_divergence(spark, sizes):
 
 def test_empty_table(spark):
     assert not source_divergence(spark.createDataFrame([], SCHEMA)).collect()
+
+
+def test_probabilities_of_large_counts_are_exact(spark):
+    counts = [(0, 0, 1), (7, 100, 3), (9_000_000_000, 90_000_000_001, 12), (5_000_000_000_001, 7_000_000_000_003, 1_000_000), (3, 3, 0)]
+    rows = spark.createDataFrame(counts, "n long, total long, vocabulary long").select(_probability(F.col("n"), "total")).collect()
+    assert [r[0] for r in rows] == [1 + 1_000_000_000 * (n + 5) // (total + 5 * v) if v else 0 for n, total, v in counts]
