@@ -8,6 +8,8 @@ the shuffle instead of being gathered whole into one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,27 +21,32 @@ def _latest_first_rank(date: Column) -> list[Column]:
     return [date.isNull().alias("_null_date"), (-F.unix_date(date)).alias("_neg_days")]
 
 
-def latest_per_key(df: DataFrame, key: str, date: Column, order: list[str] | None = None) -> DataFrame:
+def _group(keys: list[str]) -> list[Column]:
+    return [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+
+
+def latest_per_key(df: DataFrame, key: str, date: Column, order: list[str] | None = None, within: Sequence[str] = ()) -> DataFrame:
     """One row per key value (nulls form one group): the row with the latest ``date``.
 
     Null dates rank last but win when alone; ties go to the earliest row by ``order``
     (sheet order by default). Returns the winning rows with the input's columns.
+    With ``within``, each value of those columns (each export, say) has its own winners.
     """
     order = order or SHEET_ORDER
     payload = [c for c in df.columns if c not in order]
     best = F.min(
         F.struct(*_latest_first_rank(date), *[F.col(o) for o in order], F.struct(*[F.col(c) for c in payload]).alias("_p"))
     ).alias("_best")
-    out = df.groupBy(F.col(key).alias("_k")).agg(best)
+    out = df.groupBy(*_group([*within, key])).agg(best)
     return out.select(*[F.col("_best._p")[c].alias(c) for c in payload], *[F.col("_best")[o].alias(o) for o in order]).select(*df.columns)
 
 
-def last_row_per_key(df: DataFrame, key: str, order: list[str] | None = None) -> DataFrame:
-    """One row per non-null key: the last row by ``order`` (sheet order by default)."""
+def last_row_per_key(df: DataFrame, key: str, order: list[str] | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null key (and value of ``within``): the last row by ``order`` (sheet order by default)."""
     order = order or SHEET_ORDER
     payload = [c for c in df.columns if c not in order]
     best = F.max(F.struct(*[F.col(o) for o in order], F.struct(*[F.col(c) for c in payload]).alias("_p"))).alias("_best")
-    out = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(best)
+    out = df.where(F.col(key).isNotNull()).groupBy(*_group([*within, key])).agg(best)
     return out.select(*[F.col("_best._p")[c].alias(c) for c in payload], *[F.col("_best")[o].alias(o) for o in order]).select(*df.columns)
 
 

@@ -7,6 +7,7 @@ incremental loads, scheduled loads of the newest export and replays.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -103,7 +104,7 @@ def work_order_line_struct() -> Column:
     return F.struct(*[F.col(f) for f in spec.WORK_ORDER_LINE_FIELDS])
 
 
-def nest_work_order_lines(prepared: DataFrame) -> DataFrame:
+def nest_work_order_lines(prepared: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per order number: sorted line structs, signature and document root fields.
 
     A single aggregate (one shuffle on ``nds_ds``) builds everything the document needs.
@@ -111,12 +112,13 @@ def nest_work_order_lines(prepared: DataFrame) -> DataFrame:
     kept = kept_work_order_lines(prepared)
     lines = sorted_lines(work_order_line_struct(), [F.col(k) for k in spec.WORK_ORDER_SORT_KEYS], _order())
     first_plate = F.min(F.struct(*_order(), F.col("imm_norm")))["imm_norm"]
-    docs = kept.groupBy("nds_ds").agg(
+    docs = kept.groupBy(*within, "nds_ds").agg(
         lines.alias("_lines"),
         first_plate.alias("imm_norm"),
         F.max("_date").alias("_max_date"),
     )
     return docs.select(
+        *within,
         "nds_ds",
         "_lines",
         sha256_json(json_text(F.col("_lines"))).alias("lines_sig"),
@@ -125,10 +127,11 @@ def nest_work_order_lines(prepared: DataFrame) -> DataFrame:
     )
 
 
-def work_order_documents(prepared: DataFrame) -> DataFrame:
+def work_order_documents(prepared: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Batch documents of a work-order or fleet load, ``lines`` as arrays of texts."""
-    nested = nest_work_order_lines(prepared)
+    nested = nest_work_order_lines(prepared, within)
     return nested.select(
+        *within,
         F.col("nds_ds").alias("_id"),
         F.col("nds_ds").alias("ds_no"),
         "nds_ds",
@@ -177,7 +180,7 @@ def kept_purchase_rows(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col("imm_norm").isNotNull() & F.col("num_bc").isNotNull())
 
 
-def purchase_order_documents(prepared: DataFrame) -> DataFrame:
+def purchase_order_documents(prepared: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One document per order: first non-blank header values, totals, sorted signed lines."""
     kept = kept_purchase_rows(prepared)
     line = F.struct(*[F.col(f) for f in spec.PURCHASE_LINE_FIELDS])
@@ -188,8 +191,9 @@ def purchase_order_documents(prepared: DataFrame) -> DataFrame:
         ordered_sum(F.col("_amount"), _order()).alias("amount_ht_sum_cb"),
         lines.alias("_lines"),
     ]
-    docs = kept.groupBy("num_bc").agg(*aggs)
+    docs = kept.groupBy(*within, "num_bc").agg(*aggs)
     return docs.select(
+        *within,
         F.col("num_bc").alias("_id"),
         "num_bc",
         *spec.PURCHASE_HEADER_FIELDS,
@@ -218,18 +222,18 @@ def prepare_contracts(rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_contracts(prepared: DataFrame) -> DataFrame:
+def latest_contracts(prepared: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The contract with the latest end date per plate (plateless rows are one group)."""
-    return latest_per_key(prepared, "imm_norm", F.col("_fin")).drop("_fin")
+    return latest_per_key(prepared, "imm_norm", F.col("_fin"), within=within).drop("_fin")
 
 
-def contract_documents(latest: DataFrame) -> DataFrame:
+def contract_documents(latest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Signed contract documents keyed by plate, else VIN, else temporary plate."""
     keyed = latest.withColumn("_id", F.coalesce("imm_norm", "vin_norm", "ww_norm"))
-    one = last_row_per_key(keyed, "_id")
+    one = last_row_per_key(keyed, "_id", within=within)
     sig = signature([(f, F.col(f)) for f in spec.CONTRACT_SIGNED_FIELDS])
     return one.select(
-        "_id", "imm", "vin", "ww", "client", "modele_long", "date_debut_cp", "date_fin_cp", "imm_norm", "vin_norm", "ww_norm", sig.alias("doc_sig")
+        *within, "_id", "imm", "vin", "ww", "client", "modele_long", "date_debut_cp", "date_fin_cp", "imm_norm", "vin_norm", "ww_norm", sig.alias("doc_sig")
     )
 
 
@@ -256,20 +260,12 @@ def prepare_register(rows: DataFrame) -> DataFrame:
     )
 
 
-def register_documents(prepared: DataFrame, per_file: bool = False) -> DataFrame:
-    """One signed document per identifiable vehicle; the last sheet row wins.
-
-    With ``per_file``, one document per vehicle and export file, keeping ``_file``.
-    """
+def register_documents(prepared: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One signed document per identifiable vehicle; the last sheet row wins."""
     keyed = prepared.withColumn("_id", F.coalesce("imm_norm", "vin_norm", "ww_norm")).withColumn("vehicle_id", F.col("_id"))
-    if per_file:
-        keyed = keyed.withColumn("_k", F.when(F.col("_id").isNotNull(), F.struct("_file", "_id")))
-        one = last_row_per_key(keyed, "_k")
-    else:
-        one = last_row_per_key(keyed, "_id")
+    one = last_row_per_key(keyed, "_id", within=within)
     sig = signature([(f, F.col(f)) for f in spec.REGISTER_SIGNED_FIELDS])
-    extra = ["_file"] if per_file else []
-    return one.select(*extra, *REGISTER_STORE_COLUMNS[:-1], sig.alias("doc_sig"))
+    return one.select(*within, *REGISTER_STORE_COLUMNS[:-1], sig.alias("doc_sig"))
 
 
 # ---------------------------------------------------------------- replacements (rl)
@@ -296,17 +292,17 @@ def kept_replacements(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col("reference_rl").isNotNull() & F.col("imm_norm").isNotNull())
 
 
-def replacement_documents(prepared: DataFrame) -> DataFrame:
+def replacement_documents(prepared: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One signed document per rental reference; the last sheet row wins."""
     keyed = kept_replacements(prepared).withColumn("_id", F.col("reference_rl")).withColumn("vehicle_id", F.col("imm_norm"))
-    one = last_row_per_key(keyed, "_id")
+    one = last_row_per_key(keyed, "_id", within=within)
     types = dict(one.dtypes)
     from pyspark.sql.types import DoubleType, StringType
 
     sig = sha256_json(
         json_object([(f, F.col(f), DoubleType() if types[f] == "double" else StringType()) for f in spec.REPLACEMENT_SIGNED_FIELDS])
     )
-    return one.select(*REPLACEMENT_STORE_COLUMNS[:-1], sig.alias("doc_sig"))
+    return one.select(*within, *REPLACEMENT_STORE_COLUMNS[:-1], sig.alias("doc_sig"))
 
 
 # ---------------------------------------------------------------- claims (sin)
@@ -331,14 +327,15 @@ def prepare_claims(rows: DataFrame) -> DataFrame:
     ).withColumn("imm_norm", canonical_plate(F.col("imm")))
 
 
-def latest_claims(prepared: DataFrame) -> DataFrame:
+def latest_claims(prepared: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Latest claim per plate by declaration date, falling back to the accident date."""
-    return latest_per_key(prepared, "imm_norm", F.coalesce(F.col("date_declaration"), F.col("date_sin")))
+    return latest_per_key(prepared, "imm_norm", F.coalesce(F.col("date_declaration"), F.col("date_sin")), within=within)
 
 
-def claim_documents(latest: DataFrame) -> DataFrame:
+def claim_documents(latest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One signed claim document per plate."""
     docs = latest.where(F.col("imm_norm").isNotNull()).select(
+        *within,
         F.col("imm_norm").alias("_id"),
         F.col("imm_norm").alias("vehicle_id"),
         "ref_sin",
@@ -351,27 +348,30 @@ def claim_documents(latest: DataFrame) -> DataFrame:
         "imm_norm",
     )
     sig = signature([(f, F.col(f)) for f in spec.CLAIM_SIGNED_FIELDS])
-    return docs.select(*CLAIM_STORE_COLUMNS[:-1], sig.alias("doc_sig"))
+    return docs.select(*within, *CLAIM_STORE_COLUMNS[:-1], sig.alias("doc_sig"))
 
 
 # ---------------------------------------------------------------- batches and merges per feed
 
-def feed_batch(feed: str, rows: DataFrame) -> DataFrame:
-    """The batch documents a feed builds from its sheet rows."""
+def feed_batch(feed: str, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The batch documents a feed builds from its sheet rows.
+
+    With ``within=["_file"]`` every export is a batch of its own, and documents keep their ``_file``.
+    """
     if feed == "ds":
-        return work_order_documents(prepare_work_orders(rows))
+        return work_order_documents(prepare_work_orders(rows), within)
     if feed == "fleet":
-        return work_order_documents(prepare_fleet_orders(rows))
+        return work_order_documents(prepare_fleet_orders(rows), within)
     if feed == "cb":
-        return purchase_order_documents(prepare_purchase_orders(rows))
+        return purchase_order_documents(prepare_purchase_orders(rows), within)
     if feed == "cp":
-        return contract_documents(latest_contracts(prepare_contracts(rows)))
+        return contract_documents(latest_contracts(prepare_contracts(rows), within), within)
     if feed == "parc":
-        return register_documents(prepare_register(rows))
+        return register_documents(prepare_register(rows), within)
     if feed == "rl":
-        return replacement_documents(prepare_replacements(rows))
+        return replacement_documents(prepare_replacements(rows), within)
     if feed == "sin":
-        return claim_documents(latest_claims(prepare_claims(rows)))
+        return claim_documents(latest_claims(prepare_claims(rows), within), within)
     raise ValueError(f"unknown feed {feed!r}")
 
 

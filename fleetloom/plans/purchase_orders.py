@@ -12,7 +12,6 @@ from fleetloom.functions.numbers import coerce_numeric
 from fleetloom.operators.conform import SHEET_ORDER
 from fleetloom.operators.nest import first_non_null, ordered_sum, root_total
 from fleetloom.plans.feeds import DEFAULT_LOAD_TIME, kept_purchase_rows, merge_feed, prepare_purchase_orders, purchase_order_documents
-from fleetloom.plans.sheets import rows_before
 from fleetloom.plans.vehicles import feed_documents
 from fleetloom.session import read_table
 from fleetloom.sinks.load import run_load
@@ -80,25 +79,3 @@ def load_purchase_orders(spark: SparkSession, base_dir: str, now: datetime = DEF
     """Load the purchase-order export, one nested document per order; returns the stored table."""
     batch = purchase_order_documents(prepare_purchase_orders(read_table(spark, base_dir, "purchase_order_rows")))
     return run_load(spark, "cb", lambda stored: merge_feed("cb", batch, stored, now), None, store_dir).table.select(*LOAD_COLUMNS)
-
-
-COMPARED_HEADER_FIELDS = [*spec.PURCHASE_HEADER_FIELDS, "total_ht_cb", "amount_ht_sum_cb"]
-
-
-def purchase_order_header_changes(spark: SparkSession, base_dir: str, cutoff: datetime | None = None) -> DataFrame:
-    """Orders whose header fields changed between two loads while the line signature did not.
-
-    The earlier load covers the exports modified before ``cutoff`` (by default the
-    median modification time of the purchase-order exports); the later one covers all.
-    """
-    rows = read_table(spark, base_dir, "purchase_order_rows")
-    early_rows = rows_before(spark, base_dir, rows, cutoff)
-    early = purchase_order_documents(prepare_purchase_orders(early_rows))
-    full = purchase_order_documents(prepare_purchase_orders(rows))
-    a = early.select("_id", "doc_sig", *[F.col(f).alias(f"a_{f}") for f in COMPARED_HEADER_FIELDS])
-    b = full.select("_id", "doc_sig", *[F.col(f).alias(f"b_{f}") for f in COMPARED_HEADER_FIELDS])
-    both = a.join(b, ["_id", "doc_sig"])
-    diffs = F.array_compact(
-        F.array(*[F.when(~F.col(f"a_{f}").eqNullSafe(F.col(f"b_{f}")), F.lit(f)) for f in COMPARED_HEADER_FIELDS])
-    )
-    return both.select("_id", "doc_sig", F.array_sort(diffs).alias("changed_fields")).where(F.size("changed_fields") > 0)

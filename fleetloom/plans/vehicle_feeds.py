@@ -14,6 +14,7 @@ from fleetloom.operators.dedup import dedup_stats as dedup_counts
 from fleetloom.operators.dedup import duplicate_keys
 from fleetloom.operators.dedup import purge_stored_duplicates as purge_set
 from fleetloom.operators.merge import load_stats, merge_documents, now_literal
+from fleetloom.operators.replay import load_order, replay_loads
 from fleetloom.plans.feeds import (
     CLAIM_STORE_COLUMNS,
     DEFAULT_LOAD_TIME,
@@ -30,7 +31,7 @@ from fleetloom.plans.feeds import (
     register_documents,
     replacement_documents,
 )
-from fleetloom.plans.sheets import rows_before
+from fleetloom.plans.sheets import listed_times, rows_before
 from fleetloom.session import read_table
 from fleetloom.sinks.load import run_load
 
@@ -219,37 +220,9 @@ def dedup_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def replay_register_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The register store after loading every register export as its own batch, oldest first.
 
-    Each export's documents are built per file (one document per id, last row wins),
-    then a window per id over the exports in load order finds the last export that
-    changed the id's signature: that export's time is the document's
-    ``created_at``/``updated_at``, and the last export holding the id gives its fields.
-    This is the state a file-by-file replay reaches, computed in one pass.
+    The state that a file-by-file replay reaches, computed in one pass; see ``replay_loads``.
     """
-    from pyspark.sql import Window
-
-    from fleetloom.plans.feeds import REGISTER_STORE_COLUMNS
-    from fleetloom.plans.sheets import listed_times
-
     rows = read_table(spark, base_dir, "register_rows")
-    prepared = prepare_register(rows)
-    per_file = register_documents(prepared, per_file=True)
-    files = rows.select("_file").distinct().join(listed_times(spark, base_dir), "_file", "left")
-    order = Window.orderBy(F.col("modified_time").asc_nulls_last(), "_file")
-    files = files.select(
-        "_file",
-        F.row_number().over(order).alias("_seq"),
-        F.last("modified_time", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_now"),
-    )
-    docs = per_file.join(files, "_file")
-    by_id = Window.partitionBy("_id").orderBy("_seq")
-    marked = docs.withColumn("_changed", F.lag("doc_sig").over(by_id).isNull() | (F.lag("doc_sig").over(by_id) != F.col("doc_sig")))
-    final = marked.groupBy("_id").agg(
-        F.max(F.struct("_seq", *[F.col(c) for c in REGISTER_STORE_COLUMNS if c != "_id"])).alias("last"),
-        F.max(F.when(F.col("_changed"), F.struct("_seq", "_now"))).alias("chg"),
-    )
-    return final.select(
-        "_id",
-        *[F.col("last")[c].alias(c) for c in REGISTER_STORE_COLUMNS if c != "_id"],
-        F.col("chg._now").alias("created_at"),
-        F.col("chg._now").alias("updated_at"),
-    )
+    exports = load_order(rows.select("_file").distinct().join(listed_times(spark, base_dir), "_file", "left"))
+    versions = register_documents(prepare_register(rows), within=["_file"]).join(exports, "_file")
+    return replay_loads(versions, "doc_sig", spec.MERGE_MODES["parc"]).drop("_file")

@@ -31,35 +31,35 @@ def folded_headers(headers: DataFrame) -> DataFrame:
     )
 
 
-def map_sheet_headers(spark: SparkSession, headers: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per workbook, feed and field: the header position that supplies the field.
+def match_headers(spark: SparkSession, files: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per file, feed and field of that feed: the header position that supplies it, and its label.
 
-    When several positions fold to the field's label the greatest wins. A workbook is
-    loadable for a feed when at least one field matched and no required field is missing.
+    ``files`` has ``file_id`` and ``feed``, ``headers`` also ``position`` and ``label``. When several
+    positions fold to the field's label the greatest wins; without one, position and label are null.
     """
     maps = F.broadcast(header_map_table(spark))
-    files = file_feeds(listing).select("file_id", "feed")
-    slots = files.join(maps, "feed")
-    hdr = folded_headers(headers)
-    hits = hdr.join(files, "file_id").join(maps.select("feed", "field", F.col("map_norm").alias("norm_label")), ["feed", "norm_label"])
+    hits = headers.withColumn("map_norm", normalize_label(F.col("label"))).join(maps.select("feed", "field", "map_norm"), ["feed", "map_norm"])
     best = hits.groupBy("file_id", "feed", "field").agg(F.max(F.struct("position", "label")).alias("b"))
-    resolved = slots.join(best, ["file_id", "feed", "field"], "left").select(
-        "file_id", "feed", "field", "required", F.col("b.position").alias("position"), F.col("b.label").alias("label")
+    slots = files.select("file_id", "feed").join(maps, "feed")
+    return slots.join(best, ["file_id", "feed", "field"], "left").select(
+        "file_id", "feed", "field", "required", F.col("b.position").cast("int").alias("position"), F.col("b.label").alias("label")
     )
+
+
+def map_sheet_headers(spark: SparkSession, headers: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per workbook, feed and field: the header position that supplies the field.
+
+    A workbook is loadable for a feed when at least one field matched and no required
+    field is missing.
+    """
+    files = file_feeds(listing).select("file_id", "feed")
+    resolved = match_headers(spark, files, headers.dropDuplicates(["file_id", "position"]).join(files, "file_id"))
     per_file = resolved.groupBy("file_id", "feed").agg(
         F.count("position").alias("matched_fields"),
         F.count_if(F.col("required") & F.col("position").isNull()).alias("missing_required"),
     )
-    out = resolved.join(per_file, ["file_id", "feed"])
-    return out.select(
-        "file_id",
-        "feed",
-        "field",
-        F.col("position").cast("int"),
-        "label",
-        F.col("matched_fields").cast("bigint"),
-        ((F.col("matched_fields") > 0) & (F.col("missing_required") == 0)).alias("load_ok"),
-    )
+    load_ok = (F.col("matched_fields") > 0) & (F.col("missing_required") == 0)
+    return resolved.join(per_file, ["file_id", "feed"]).select("file_id", "feed", "field", "position", "label", "matched_fields", load_ok.alias("load_ok"))
 
 
 def header_drift(spark: SparkSession, headers: DataFrame, listing: DataFrame) -> DataFrame:

@@ -151,6 +151,11 @@ HEADER_MAPS: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+# Spreadsheet row (from 1) of each feed's header, below a banner.
+HEADER_ROWS = {"ds": 2, "fleet": 2, "cb": 2, "cp": 8, "parc": 8, "rl": 8, "sin": 8}
+# Sheet of feeds that are not on the first one.
+SHEET_NAMES = {"sin": "Mission Sinistre"}
+
 # Fields a workbook must provide for the feed to load it.
 REQUIRED_FIELDS = {
     "ds": ["date_ds", "nds_ds", "imm"],
