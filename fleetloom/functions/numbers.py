@@ -82,7 +82,8 @@ def python_float_text(col: Column | str) -> Column:
     """
     d = _col(col)
     a = F.abs(d)
-    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
+    # Negative zero keeps its sign, which no comparison shows.
+    sign = F.when((d < 0) | (d.cast("string") == "-0.0"), F.lit("-")).otherwise(F.lit(""))
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(d), F.lit("nan"))

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 import sys
-import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -73,20 +71,12 @@ def clean_text(col: Column | str) -> Column:
 # Ship this module's helpers to Python workers by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NOT_LABEL_CHAR = re.compile(r"[^0-9a-z ]")
-
-
-def _fold_label(label: object) -> str:
-    if label is None or (isinstance(label, float) and label != label):
-        return ""
-    text = " ".join(str(label).split()).lower()
-    text = "".join(ch for ch in unicodedata.normalize("NFKD", text) if not unicodedata.combining(ch))
-    return " ".join(_NOT_LABEL_CHAR.sub("", text).split())
-
 
 @F.pandas_udf(StringType())
 def _fold_labels(labels: pd.Series) -> pd.Series:
-    return labels.map(_fold_label)
+    # Accents become marks of their own under NFKD, and go with all else that is no letter, digit or space.
+    plain = labels.fillna("").str.replace(r"\s+", " ", regex=True).str.lower().str.normalize("NFKD")
+    return plain.str.replace("[^0-9a-z ]+", "", regex=True).str.replace(" +", " ", regex=True).str.strip()
 
 
 def normalize_label(col: Column | str) -> Column:

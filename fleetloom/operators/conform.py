@@ -1,45 +1,13 @@
-"""Shape sheet rows into feed rows: clean, project, pad and filter."""
+"""Columns that every feed reads from its sheet rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.functions.text import clean_text
-
 SHEET_ORDER = ["_file", "_row"]
 
 
-def clean_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Apply ``clean_text`` to the given text columns, leaving the rest as they are."""
-    todo = set(columns)
-    return df.select(*[clean_text(F.col(c)).alias(c) if c in todo else F.col(c) for c in df.columns])
-
-
 def text_or_null(df: DataFrame, name: str) -> Column:
     """The column when the table has it, else a typed null (missing optional field)."""
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
-
-
-def line_contract(df: DataFrame, fields: list[str]) -> Column:
-    """A struct of the fixed, ordered line fields, null where the table lacks one."""
-    return F.struct(*[text_or_null(df, f).cast("string").alias(f) for f in fields])
-
-
-def require_vehicle(df: DataFrame, *ids: str) -> DataFrame:
-    """Keep rows with at least one usable vehicle identifier."""
-    return df.where(F.coalesce(*[F.col(i) for i in ids]).isNotNull())
-
-
-def require_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep rows whose document key is present."""
-    return df.where(F.col(key).isNotNull())
-
-
-def require_columns(df: DataFrame, feed: str, required: Iterable[str]) -> None:
-    """Fail clearly when a feed's table lacks a required column."""
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"feed {feed}: required columns missing: {', '.join(missing)}")

@@ -50,8 +50,3 @@ def root_total(first_total_text: Column, amount_sum: Column) -> Column:
 def lines_as_text_arrays(lines: Column, fields: list[str]) -> Column:
     """Array of line structs to an array of the fields' texts in order."""
     return F.transform(lines, lambda x: F.array(*[x[f].cast("string") for f in fields]))
-
-
-def nest_by_key(df: DataFrame, key: str, aggs: list[Column]) -> DataFrame:
-    """One row per non-null key with the given aggregates."""
-    return df.groupBy(key).agg(*aggs)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.operators.merge import Merged, load_stats
+from fleetloom.operators.merge import Merged
 from fleetloom.plans.feeds import DEFAULT_LOAD_TIME, feed_batch, merge_feed, stored_work_orders_as_documents
 from fleetloom.plans.vehicle_feeds import contract_load
 from fleetloom.session import read_table
@@ -19,6 +20,8 @@ from fleetloom.sources.listing import latest_export
 from fleetloom.spec import FEED_TABLES, FEEDS
 from fleetloom.streaming.common import state_root
 
+log = logging.getLogger(__name__)
+
 
 def stored_table(spark: SparkSession, base_dir: str, feed: str) -> DataFrame | None:
     """The stored table a feed merges into; feeds without one start from an empty store."""
@@ -65,31 +68,28 @@ def load_all_feeds(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_L
     return spark.createDataFrame(reports, "feed string, inserted bigint, updated bigint, skipped bigint")
 
 
-def load_latest_exports(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Each feed's load on the rows of its newest eligible export only, with its counts.
+def load_latest_exports(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
+    """Load each feed from its newest eligible export only, into its stored table; the counts of each load.
 
     The winners (at most one per feed) are resolved on the listing first and brought to
     the driver, so each sheet scan carries a literal ``_file`` filter that reaches the
-    Parquet reader and skips row groups of other exports.
+    Parquet reader and skips row groups of other exports. A feed whose export is empty fails and
+    writes nothing; one without an eligible export is named in the log.
     """
-    winners = latest_export(read_table(spark, base_dir, "export_files")).collect()
-    frames = []
-    for w in sorted(winners, key=lambda r: FEEDS.index(r["feed"])):
-        rows = read_table(spark, base_dir, FEED_TABLES[w["feed"]]).where(F.col("_file") == F.lit(w["file_id"]))
-        batch_rows = rows.agg(F.count(F.lit(1)).cast("bigint").alias("batch_rows"))
-        stats = load_stats(feed_load(spark, base_dir, w["feed"], rows, now).labelled, "_label")
-        failed = F.lit(bool(w["empty_winner"])) | (F.col("batch_rows") == 0)
-        frames.append(
-            batch_rows.crossJoin(stats).select(
-                F.lit(w["feed"]).alias("feed"),
-                F.lit(w["file_id"]).alias("file_id"),
-                "batch_rows",
-                *[F.when(failed, F.lit(0)).otherwise(F.col(c)).cast("bigint").alias(c) for c in ("inserted", "updated", "skipped")],
-                failed.alias("failed"),
-            )
-        )
-    if not frames:
-        return spark.createDataFrame(
-            [], "feed string, file_id string, batch_rows bigint, inserted bigint, updated bigint, skipped bigint, failed boolean"
-        )
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    root = state_root(spark, store_dir, "loads")
+    winners = {w["feed"]: w for w in latest_export(read_table(spark, base_dir, "export_files")).collect()}
+    reports = []
+    for feed in FEEDS:
+        if feed not in winners:
+            log.error("%s: no eligible export is listed", feed)
+            continue
+        file_id = winners[feed]["file_id"]
+        rows = read_table(spark, base_dir, FEED_TABLES[feed]).where(F.col("_file") == F.lit(file_id))
+        n = rows.count()
+        if winners[feed]["empty_winner"] or not n:
+            log.error("%s: the newest export %s is empty", feed, file_id)
+            reports.append((feed, file_id, n, 0, 0, 0, True))
+            continue
+        report = run_load(spark, feed, partial(merge_rows, feed, rows, now=now), stored_table(spark, base_dir, feed), root)
+        reports.append((feed, file_id, n, report.inserted, report.updated, report.skipped, False))
+    return spark.createDataFrame(reports, "feed string, file_id string, batch_rows bigint, inserted bigint, updated bigint, skipped bigint, failed boolean")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.identity import canonical_plate, canonical_vin
 from fleetloom.functions.text import clean_text
 from fleetloom.session import read_table
+from fleetloom.streaming.common import state_root
 
 
 def _reason(feed: str, rows: DataFrame) -> F.Column:
@@ -48,6 +49,11 @@ def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def rejected_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows dropped by the feed loads, with the reason (no_vehicle or no_key)."""
-    return rejected_rows(spark, base_dir)
+def rejected_rows_report(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Rows dropped by the feed loads, with the reason (no_vehicle or no_key).
+
+    They are written to the quarantine table in a new ``folder``, a part for each feed.
+    """
+    path = folder or f"{state_root(spark, None, 'quarantine')}/rows"
+    rejected_rows(spark, base_dir).write.partitionBy("feed").parquet(path)
+    return spark.read.schema("_file string, _row bigint, reason string, feed string").parquet(path).select("feed", "_file", "_row", "reason")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from fleetloom.operators.dedup import duplicate_keys
 from fleetloom.operators.dedup import purge_stored_duplicates as purge_set
 from fleetloom.operators.merge import load_stats, merge_documents, now_literal
 from fleetloom.operators.replay import load_order, replay_loads
+from fleetloom.operators.scratch import write_scratch
 from fleetloom.plans.feeds import (
     CLAIM_STORE_COLUMNS,
     DEFAULT_LOAD_TIME,
@@ -33,7 +35,8 @@ from fleetloom.plans.feeds import (
 )
 from fleetloom.plans.sheets import listed_times, rows_before
 from fleetloom.session import read_table
-from fleetloom.sinks.load import run_load
+from fleetloom.sinks.load import Deduplication, run_load
+from fleetloom.streaming.common import state_root
 
 # ---------------------------------------------------------------- contracts
 
@@ -58,8 +61,10 @@ def purge_stored_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return purge_set(read_table(spark, base_dir, "stored_contracts"))
 
 
-def contract_batch(rows: DataFrame) -> DataFrame:
-    return contract_documents(latest_contracts(prepare_contracts(rows)))
+def contract_batch(rows: DataFrame, dedup: Deduplication | None = None) -> DataFrame:
+    if dedup is None:
+        return contract_documents(latest_contracts(prepare_contracts(rows)))
+    return contract_documents(dedup.kept(latest_contracts(dedup.rows(prepare_contracts(rows)))))
 
 
 def purged_contracts(stored: DataFrame) -> DataFrame:
@@ -67,15 +72,16 @@ def purged_contracts(stored: DataFrame) -> DataFrame:
     return stored.join(purge_set(stored).select("_id"), "_id", "left_anti")
 
 
-def contract_load(rows: DataFrame, stored: DataFrame, now: datetime):
+def contract_load(rows: DataFrame, stored: DataFrame, now: datetime, dedup: Deduplication | None = None):
     """Purge stored duplicates, then merge the latest contracts with patch semantics."""
-    return merge_feed("cp", contract_batch(rows), purged_contracts(stored), now)
+    return merge_feed("cp", contract_batch(rows, dedup), purged_contracts(stored), now)
 
 
 def load_contracts(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
     """Purge stored duplicates and load the contract export; returns the stored table."""
     rows = read_table(spark, base_dir, "contract_rows")
-    return run_load(spark, "cp", lambda stored: contract_load(rows, stored, now), read_table(spark, base_dir, "stored_contracts"), store_dir).table
+    dedup = Deduplication()
+    return run_load(spark, "cp", lambda stored: contract_load(rows, stored, now, dedup), read_table(spark, base_dir, "stored_contracts"), store_dir, dedup).table
 
 
 def dry_run_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,6 +128,14 @@ def load_replacements(spark: SparkSession, base_dir: str, now: datetime = DEFAUL
     return run_load(spark, "rl", lambda stored: merge_feed("rl", batch, stored, now), None, store_dir).table
 
 
+def load_twice(spark: SparkSession, feed: str, batches: list[tuple[DataFrame, datetime]], store_dir: str | None) -> DataFrame:
+    """Load batches one after the other into an empty store, each at its own time; returns the stored table."""
+    root = state_root(spark, store_dir, f"incremental-{feed}")
+    for batch, now in batches:
+        report = run_load(spark, feed, partial(merge_feed, feed, batch, now=now), None, root)
+    return report.table
+
+
 def replacement_day_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept rentals whose stated day count differs from the span of their dates."""
     kept = kept_replacements(prepare_replacements(read_table(spark, base_dir, "replacement_rows")))
@@ -130,14 +144,13 @@ def replacement_day_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_replacements_load(
-    spark: SparkSession, base_dir: str, cutoff: datetime | None = None, now1: datetime = DEFAULT_LOAD_TIME, now2: datetime | None = None
+    spark: SparkSession, base_dir: str, cutoff: datetime | None = None, now1: datetime = DEFAULT_LOAD_TIME, now2: datetime | None = None, store_dir: str | None = None
 ) -> DataFrame:
     """Load all rentals on top of a store built from the exports modified before ``cutoff``."""
     now2 = now2 or now1 + timedelta(days=1)
     rows = read_table(spark, base_dir, "replacement_rows")
     early = rows_before(spark, base_dir, rows, cutoff)
-    first = merge_feed("rl", replacement_documents(prepare_replacements(early)), None, now1).table
-    final = merge_feed("rl", replacement_documents(prepare_replacements(rows)), first, now2).table
+    final = load_twice(spark, "rl", [(replacement_documents(prepare_replacements(r)), now) for r, now in ((early, now1), (rows, now2))], store_dir)
     return final.select(
         "_id", "reference_rl", "date_rl", "imm", "date_debut_rl", "date_fin_rl", "nbr_jours_rl", "motif_rl", "imm_norm", "doc_sig",
         "created_at", "updated_at",
@@ -153,24 +166,26 @@ def latest_claim_per_plate(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest.select("imm_norm", "ref_sin", "date_sin", "date_declaration", "statut_sinistre", "_file", "_row")
 
 
-def claim_batch(rows: DataFrame) -> DataFrame:
-    return claim_documents(latest_claims(prepare_claims(rows)))
+def claim_batch(rows: DataFrame, dedup: Deduplication | None = None) -> DataFrame:
+    if dedup is None:
+        return claim_documents(latest_claims(prepare_claims(rows)))
+    return claim_documents(dedup.kept(latest_claims(dedup.rows(prepare_claims(rows)))))
 
 
 def load_claims(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_LOAD_TIME, store_dir: str | None = None) -> DataFrame:
     """First load of claims: the latest claim per vehicle as one signed document."""
-    batch = claim_batch(read_table(spark, base_dir, "claim_rows"))
-    return run_load(spark, "sin", lambda stored: merge_feed("sin", batch, stored, now), None, store_dir).table
+    dedup = Deduplication()
+    batch = claim_batch(read_table(spark, base_dir, "claim_rows"), dedup)
+    return run_load(spark, "sin", lambda stored: merge_feed("sin", batch, stored, now), None, store_dir, dedup).table
 
 
 def incremental_claims_load(
-    spark: SparkSession, base_dir: str, cutoff: datetime | None = None, now1: datetime = DEFAULT_LOAD_TIME, now2: datetime | None = None
+    spark: SparkSession, base_dir: str, cutoff: datetime | None = None, now1: datetime = DEFAULT_LOAD_TIME, now2: datetime | None = None, store_dir: str | None = None
 ) -> DataFrame:
     """Load all claims on top of a store built from the exports modified before ``cutoff``."""
     now2 = now2 or now1 + timedelta(days=1)
     rows = read_table(spark, base_dir, "claim_rows")
-    first = merge_feed("sin", claim_batch(rows_before(spark, base_dir, rows, cutoff)), None, now1).table
-    final = merge_feed("sin", claim_batch(rows), first, now2).table
+    final = load_twice(spark, "sin", [(claim_batch(rows_before(spark, base_dir, rows, cutoff)), now1), (claim_batch(rows), now2)], store_dir)
     return final.select(
         "_id", "ref_sin", "date_sin", "imm", "statut_declaration", "date_declaration", "statut_sinistre", "epave", "doc_sig",
         "created_at", "updated_at",
@@ -199,9 +214,11 @@ def claim_documents_json(docs: DataFrame) -> DataFrame:
     return docs.select("_id", text.alias("doc_json"))
 
 
-def export_claim_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each claim document as compact JSON text with null fields left out."""
-    return claim_documents_json(claim_batch(read_table(spark, base_dir, "claim_rows")))
+def export_claim_documents(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Each claim document as compact JSON text with null fields left out, written to a new ``folder``, one to a line."""
+    docs = write_scratch(claim_documents_json(claim_batch(read_table(spark, base_dir, "claim_rows"))), "claims")
+    docs.select("doc_json").write.text(folder or f"{state_root(spark, None, 'claims')}/json")
+    return docs
 
 
 # ---------------------------------------------------------------- deduplication counts

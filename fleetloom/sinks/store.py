@@ -12,7 +12,6 @@ row groups.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,6 +48,32 @@ class SnapshotStore:
         v = self.versions()
         return self.spark.read.parquet(self.path(v[-1])) if v else None
 
+    def _note(self):
+        fs, p, jvm = _fs(self.spark, f"{self.path(self.versions()[-1])}/_note")
+        return fs, p, jvm.java.nio.charset.StandardCharsets.UTF_8
+
+    def note(self) -> str | None:
+        """The note beside the latest snapshot."""
+        if not self.versions():
+            return None
+        fs, p, charset = self._note()
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            return self.spark.sparkContext._jvm.java.lang.String(stream.readAllBytes(), charset)
+        finally:
+            stream.close()
+
+    def leave_note(self, text: str) -> None:
+        """Put a short text beside the latest snapshot, where readers of the table do not see it."""
+        fs, p, charset = self._note()
+        stream = fs.create(p, True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
     def commit(self, table: DataFrame, version: int | None = None) -> int:
         """Write ``table`` as the next snapshot (or the given version) and return its version.
 
@@ -70,10 +95,3 @@ class SnapshotStore:
             w = w.option(f"parquet.bloom.filter.enabled#{k}", "true")
         w.parquet(self.path(version))
         return version
-
-    def lookup(self, column: str, values: list[str]) -> DataFrame:
-        """Rows of the latest snapshot whose ``column`` is one of ``values`` (pushed to the scan)."""
-        latest = self.latest()
-        if latest is None:
-            raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return latest.where(F.col(column).isin(values))

@@ -4,11 +4,16 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetloom.plans.loads import load_all_feeds
-from fleetloom.plans.vehicle_feeds import load_contracts
+from fleetloom.plans.feeds import DEFAULT_LOAD_TIME, kept_replacements, kept_work_order_lines, merge_feed, prepare_replacements, prepare_work_orders
+from fleetloom.plans.loads import load_all_feeds, load_latest_exports
+from fleetloom.plans.quality import rejected_rows_report
+from fleetloom.plans.sheets import rows_before
+from fleetloom.plans.vehicle_feeds import claim_batch, dedup_stats, export_claim_documents, incremental_claims_load, load_claims, load_contracts
 from fleetloom.sinks.store import SnapshotStore
-from fleetloom.spec import FEEDS
+from fleetloom.sources.listing import latest_export
+from fleetloom.spec import FEED_TABLES, FEEDS
 
 NOW = datetime(2025, 1, 2, tzinfo=timezone.utc)
 
@@ -20,9 +25,7 @@ def test_second_load_writes_nothing(spark, sf0001, tmp_path):
     for feed in FEEDS:
         assert (second[feed].inserted, second[feed].updated) == (0, 0), feed
         assert second[feed].skipped == first[feed].inserted + first[feed].updated + first[feed].skipped
-        # A contract load first purges stored duplicates of a plate, which the load before may have made.
-        if feed != "cp":
-            assert SnapshotStore(spark, f"{tmp_path}/{feed}").versions() == [0], feed
+        assert SnapshotStore(spark, f"{tmp_path}/{feed}").versions() == [0], feed
 
 
 def test_contract_load_returns_the_snapshot(spark, sf0001, tmp_path):
@@ -32,6 +35,43 @@ def test_contract_load_returns_the_snapshot(spark, sf0001, tmp_path):
     assert table.columns == stored.columns
 
 
+def test_loads_count_their_deduplication(spark, sf0001, tmp_path, caplog):
+    caplog.set_level("INFO", "fleetloom.sinks.load")
+    load_contracts(spark, sf0001, NOW, str(tmp_path))
+    load_claims(spark, sf0001, NOW, str(tmp_path))
+    for row in dedup_stats(spark, sf0001).collect():
+        assert f"{row.feed}: {row.total_rows} rows, {row.kept} kept and {row.dropped} dropped by deduplication" in caplog.messages
+
+
+def test_latest_exports_are_loaded_alone(spark, sf0001, tmp_path):
+    winners = {w.feed: w for w in latest_export(spark.read.parquet(f"{sf0001}/export_files.parquet")).collect()}
+    got = load_latest_exports(spark, sf0001, NOW, str(tmp_path)).collect()
+    assert {r.feed: r.file_id for r in got} == {f: w.file_id for f, w in winners.items()}
+    for r in got:
+        assert r.failed == (winners[r.feed].empty_winner or not r.batch_rows) and (not r.failed or not r.inserted + r.updated + r.skipped)
+        assert SnapshotStore(spark, f"{tmp_path}/{r.feed}").versions() == ([0] if r.inserted + r.updated else [])
+
+
+def test_incremental_load_writes_both_snapshots(spark, sf001, tmp_path):
+    final = incremental_claims_load(spark, sf001, store_dir=str(tmp_path))
+    store = SnapshotStore(spark, f"{tmp_path}/sin")
+    assert store.versions() == [0, 1] and store.latest().count() == final.count()
+    rows = spark.read.parquet(f"{sf001}/claim_rows.parquet")
+    first = merge_feed("sin", claim_batch(rows_before(spark, sf001, rows)), None, DEFAULT_LOAD_TIME).table
+    expected = merge_feed("sin", claim_batch(rows), first, DEFAULT_LOAD_TIME + timedelta(days=1)).table.select(*final.columns)
+    assert sorted(map(repr, final.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_claims_and_rejected_rows_are_written(spark, sf0001, tmp_path):
+    docs = export_claim_documents(spark, sf0001, f"{tmp_path}/json")
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/json").collect()) == sorted(r.doc_json for r in docs.collect())
+    rejected = rejected_rows_report(spark, sf0001, f"{tmp_path}/rejected")
+    assert spark.read.parquet(f"{tmp_path}/rejected").count() == rejected.count() > 0
+    for feed, prepare, kept in (("ds", prepare_work_orders, kept_work_order_lines), ("rl", prepare_replacements, kept_replacements)):
+        rows = spark.read.parquet(f"{sf0001}/{FEED_TABLES[feed]}.parquet")
+        assert kept(prepare(rows)).count() + rejected.where(F.col("feed") == feed).count() == rows.count()
+
+
 def test_failed_feed_is_named(spark, sf0001, tmp_path):
     tables = tmp_path / "tables"
     tables.mkdir()
