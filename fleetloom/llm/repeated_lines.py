@@ -33,8 +33,9 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     A passage is two lines or more, or one line of 50 words or more. One of many lines occurs
     earlier only if each two lines that follow each other in it do, so it is enough to look
     for these pairs: a line goes if it is in a pair, or is a long line, whose very bytes occur
-    earlier, in a document of lower id (null ids last) or further up in the same one. The
-    first place of every single line is kept, so no line is lost altogether.
+    earlier, in a document of lower id (null ids last) or further up in the same one. But where
+    a repeated pair or long line occurs first, none of its lines goes, whatever else it is part
+    of. So each two lines that stand one after the other in several places still do so in one.
 
     A Bloom filter of hashes tells most passages that occur once apart, before any is shuffled.
     Those that it lets through are counted exactly, so it has no effect on the result.
@@ -51,14 +52,14 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     place = F.struct(F.col("id").isNull().alias("last"), "id", "key", "start", "end").alias("place")
     maybe = write_scratch(maybe.select(F.unhex(F.sha2("bytes", 256)).alias("digest"), place), "passages")
     firsts = write_scratch(maybe.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"), "firsts")
-    again = maybe.join(firsts, "digest").where("place <> first")
-    # In a line that repeats over and over, a pair may overlap its own first place, which stays.
-    start = F.expr("if(place.key = first.key AND place.start <= first.end, first.end + 1, place.start)")
-    spans = again.select("place.key", F.sequence(start, F.col("place.end")).alias("span"))
-    gone = write_scratch(spans.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("span"))).alias("gone")), "gone")
+    again = maybe.join(firsts, "digest").where("place <> first").select("place.*", F.lit(True).alias("again"))
+    spans = again.unionByName(firsts.select("first.*", F.lit(False).alias("again"))).select(F.col("id").alias("cut_id"), "key", F.sequence("start", "end").alias("span"), "again")
+    lines = [F.flatten(F.collect_set(F.when(F.col("again") == which, F.col("span")))) for which in (True, False)]
+    gone = spans.groupBy("cut_id", "key").agg(F.array_except(*lines).alias("gone")).where(F.size("gone") > 0)
+    gone = write_scratch(gone.withColumnRenamed("key", "cut_key"), "gone")
     # Documents that lose nothing do not shuffle, but for the few that the filter takes for others.
-    asked = ask(keyed, "key", members_filter(gone, "key"), "cut")
-    cut = asked.where("cut").join(gone, "key", "left").withColumn("text", F.when(F.col("gone").isNull(), F.col(f"doc.`{text_column}`")).otherwise(F.expr(_LEFT)))
+    asked = ask(keyed, "key", members_filter(gone, "cut_key"), "cut")
+    cut = asked.where("cut").join(gone, (F.col("key") == F.col("cut_key")) & F.col("id").eqNullSafe(F.col("cut_id")), "left").withColumn("text", F.when(F.col("gone").isNull(), F.col(f"doc.`{text_column}`")).otherwise(F.expr(_LEFT)))
     return asked.where("NOT cut").select("doc.*").unionByName(cut.select(F.col("doc").withField(f"`{text_column}`", F.col("text")).alias("doc")).select("doc.*"))
 
 

@@ -85,17 +85,30 @@ def test_repeated_passage_stays_once(spark):
 
 
 def without_repeats(rows):
-    """Texts by id, less each pair of lines and each line of 50 words that occurs further up or in a lower id."""
-    seen, left = {}, {}
+    """Texts by id, less each pair of lines and each line of 50 words that occurs further up or in a lower id.
+
+    Where one of them that repeats occurs first, its lines stay.
+    """
+    places = defaultdict(list)
     for i, text in sorted(rows):
-        lines, gone = text.split("\n"), set()
+        lines = text.split("\n")
         own = [k for k, line in enumerate(lines) if line]
         for a, b in [*zip(own, own[1:]), *((k, k) for k in own if len(lines[k].split(" ")) >= 50)]:
-            doc, end = seen.setdefault("\n".join(lines[a : b + 1]), (i, b))
-            if (doc, end) != (i, b):
-                gone.update(range(max(a, end + 1) if doc == i else a, b + 1))
-        left[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
-    return left
+            places["\n".join(lines[a : b + 1])].append((i, a, b))
+    gone, kept = set(), set()
+    for first, *others in places.values():
+        if others:
+            kept.update((first[0], k) for k in range(first[1], first[2] + 1))
+            gone.update((i, k) for i, a, b in others for k in range(a, b + 1))
+    return {i: "\n".join(line for k, line in enumerate(text.split("\n")) if (i, k) not in gone - kept) for i, text in rows}
+
+
+def test_no_two_lines_are_parted_everywhere(spark):
+    texts = ["x\na", "x\na\nb", "a\nb", "b\nc", "a\nb\nc\nd", "x\na\nb\nc\nd"]
+    got = [r.text for r in drop_repeated_lines(frame(spark, list(enumerate(texts)))).collect()]
+    assert Counter(got)["a\nb"] == 1 and Counter(got)[""] == 2
+    for pair in ("x\na", "a\nb", "b\nc", "c\nd"):
+        assert sum(pair in text for text in got) == 1
 
 
 def test_repeated_passages_go_as_a_whole(spark):
