@@ -52,12 +52,13 @@ def test_latest_exports_are_loaded_alone(spark, sf0001, tmp_path):
         assert SnapshotStore(spark, f"{tmp_path}/{r.feed}").versions() == ([0] if r.inserted + r.updated else [])
 
 
-def test_incremental_load_writes_both_snapshots(spark, sf001, tmp_path):
-    final = incremental_claims_load(spark, sf001, store_dir=str(tmp_path))
+def test_incremental_load_writes_both_snapshots(spark, sf0001, tmp_path):
+    cutoff = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    final = incremental_claims_load(spark, sf0001, cutoff, store_dir=str(tmp_path))
     store = SnapshotStore(spark, f"{tmp_path}/sin")
     assert store.versions() == [0, 1] and store.latest().count() == final.count()
-    rows = spark.read.parquet(f"{sf001}/claim_rows.parquet")
-    first = merge_feed("sin", claim_batch(rows_before(spark, sf001, rows)), None, DEFAULT_LOAD_TIME).table
+    rows = spark.read.parquet(f"{sf0001}/claim_rows.parquet")
+    first = merge_feed("sin", claim_batch(rows_before(spark, sf0001, rows, cutoff)), None, DEFAULT_LOAD_TIME).table
     expected = merge_feed("sin", claim_batch(rows), first, DEFAULT_LOAD_TIME + timedelta(days=1)).table.select(*final.columns)
     assert sorted(map(repr, final.collect())) == sorted(map(repr, expected.collect()))
 
