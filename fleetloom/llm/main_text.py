@@ -19,6 +19,8 @@ from fleetloom.session import read_table
 WINDOW_LINES, SURGE = 3, 80
 #: The share of a page's text, less doubtful elements, from which on an article or main element is taken for the article.
 ARTICLE_SHARE = 1 / 3
+#: A doubtful element with more than this share of the text is a wrapper around the page.
+WRAPPER_SHARE = 3 / 4
 
 #: Elements whose content is plain characters up to their end tag, and those that hold no text of the page.
 RAW = {"script", "style", "textarea", "title"}
@@ -36,9 +38,10 @@ OFTEN_OPEN = {"p", "li", "dd", "dt", "tr", "td", "th"}
 CONTAINERS = {"div", "section", "article", "main", "form", "center", "details"}
 #: Words in an element's class, id or role that speak against it, unless another word takes them back.
 ASIDE_NAMES = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
+    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "commentlist", "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
     "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+LISTS = {"ul", "ol", "dl"}
 NOT_ASIDE = {"has", "no", "with", "without", "free"}
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[!?][^>]*|(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*))>|<[a-zA-Z/!?][^>]*\Z""", re.S)
@@ -49,7 +52,7 @@ class Line(NamedTuple):
     text: str
     weight: int  # characters outside links
     container: int
-    within: frozenset[str]  # "article" and "main", if the line is in one
+    within: frozenset[str]  # of article, main and lists, those that the line is in
 
 
 class Doubt(NamedTuple):
@@ -93,7 +96,7 @@ def read_lines(page: str) -> tuple[list[Line], list[Doubt]]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text and not aside:
-                within = frozenset(n for n, *_ in stack if n in ("article", "main"))
+                within = frozenset(n for n, *_ in stack if n in ("article", "main") or n in LISTS)
                 lines.append(Line(text, max(0, len(text) - linked), stack[-1][3] if stack else 0, within))
             parts.clear()
         linked, in_link = 0, False
@@ -159,16 +162,11 @@ def read_lines(page: str) -> tuple[list[Line], list[Doubt]]:
 
 
 def without_doubtful(lines: list[Line], doubts: list[Doubt]) -> list[Line]:
-    """The lines less doubtful elements, but for those that hold the article, most text or denser text than the rest."""
-    weights = np.array([line.weight for line in lines])
-    sure = np.ones(len(lines), bool)
-    for d in doubts:
-        if not d.holds_article and 2 * weights[d.start : d.end].sum() <= weights.sum():
-            sure[d.start : d.end] = False
-    density = weights[sure].mean() if sure.any() else 0
+    """The lines less doubtful elements, however long their text is, but for those that hold the article or are a wrapper."""
+    total = np.concatenate([[0], np.cumsum([line.weight for line in lines])])
     gone = np.zeros(len(lines), bool)
     for d in doubts:
-        if not sure[d.start : d.end].any() and weights[d.start : d.end].mean() < density:
+        if not d.holds_article and total[d.end] - total[d.start] <= WRAPPER_SHARE * total[-1]:
             gone[d.start : d.end] = True
     return [line for line, g in zip(lines, gone) if not g]
 
@@ -194,7 +192,8 @@ def article_bounds(lines: list[Line]) -> tuple[int, int]:
     # Titles and short paragraphs beside the bounds are of the article if they are in the same container.
     while start and lines[start - 1].container == lines[start].container:
         start -= 1
-    while end < len(lines) and lines[end].container == lines[end - 1].container:
+    # So are lists that follow, unless they are links.
+    while end < len(lines) and (lines[end].container == lines[end - 1].container or lines[end].within & LISTS and 2 * lines[end].weight > len(lines[end].text)):
         end += 1
     return start, end
 

@@ -190,6 +190,18 @@ def test_class_words_do_not_drop_the_article():
     assert main_text(f"<body><div>{text}</div>{comments}") == expected
 
 
+def test_long_notices_and_comments_go():
+    # Made-up notices, adverts and comments, each longer than any paragraph of the article.
+    long = " ".join([SENTENCE] * 2)
+    text, expected = f"<h1>T</h1><p>{SENTENCE}</p><p>{SENTENCE}</p>", f"T\n{SENTENCE}\n{SENTENCE}"
+    notice, comments = f'<div class="cookie-notice"><p>{long}</p></div>', f'<ol class="commentlist"><li>{long}</li></ol>'
+    for article in (f"<div>{text}</div>", f"<article>{text}</article>"):
+        assert main_text(f"<body>{notice}{article}</body>") == main_text(f"<body>{article}{comments}</body>") == expected
+    for extra in (f"<form><p>{long}</p></form>", f'<div class="advert">{long}</div>', f'<section id="comments"><p>{long}</p></section>'):
+        assert main_text(f"<body><article>{text}{extra}</article></body>") == expected
+    assert main_text(f"<body><div>{text}</div><div><ul><li>one</li><li>two</li></ul></div><ul><li><a href='/'>Home</a></li></ul></body>") == f"{expected}\none\ntwo"
+
+
 def test_article_ends_where_the_text_surges_and_dives():
     menu = '<div class="top-links">Home | News</div><div class="more"><a href="/s">Sport and other things</a></div>'
     readers = "<div class='talk'><p>Nice one</p><p>Me too</p><p>Thanks</p><p>Cheers</p></div>"
