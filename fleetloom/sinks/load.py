@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.operators.merge import Merged, load_stats
+from fleetloom.operators.merge import SKIP, Merged, load_stats
 from fleetloom.operators.scratch import write_scratch
 from fleetloom.sinks.store import SnapshotStore
 from fleetloom.spec import LOOKUP_KEYS, SIGNATURE_COLUMN
@@ -50,7 +50,7 @@ class Deduplication:
 def run_load(spark: SparkSession, feed: str, merge: Callable[[DataFrame | None], Merged], initial: DataFrame | None, store_dir: str | None = None, dedup: Deduplication | None = None) -> LoadReport:
     """Merge a feed's batch into its stored table under ``store_dir`` and commit the result.
 
-    The stored table is the latest snapshot, or ``initial`` before the first. Nothing is written
+    Only buckets with changed documents are written. The stored table is the latest snapshot, or ``initial`` before the first. Nothing is written
     when no document is new, changed or removed, nor for the batch that was loaded last: a digest of
     its signatures lies beside the snapshot. Without a ``store_dir`` the snapshots go
     to a new folder under the session's checkpoint folder.
@@ -66,14 +66,20 @@ def run_load(spark: SparkSession, feed: str, merge: Callable[[DataFrame | None],
     # A sum does not depend on the order of the rows.
     sums = [F.sum(F.xxhash64(F.lit(seed), "_id", SIGNATURE_COLUMN[feed]).cast("decimal(20,0)")) for seed in (1, 2)]
     digest = " ".join(map(str, batch.agg(F.count("*"), *sums).first()))
-    if store.note() == digest:
+    before = store.manifest()
+    if before and before["note"] == digest:
         counts = (0, 0, sum(counts))
         log.info("%s: the batch of the load before; nothing written", feed)
         return LoadReport(stored, *counts, False, *_deduplicated(feed, dedup))
-    changed = bool(counts["inserted"] or counts["updated"]) or (stored is not None and not stored.join(frame.select("_id"), "_id", "left_anti").isEmpty())
+    # Keys of the rows that differ: as they are now, and as they were.
+    key = list(dict.fromkeys([LOOKUP_KEYS[feed][0], "_id"]))
+    touched = batch.where(F.col("_label") != SKIP).select(key)
+    removed = None if stored is None else stored.select(key).join(frame.select("_id"), "_id", "left_anti").select(key)
+    changed = bool(counts["inserted"] or counts["updated"]) or (removed is not None and not removed.isEmpty())
     if changed:
-        store.commit(frame.select(*merged.columns))
-        store.leave_note(digest)
+        if before:
+            touched = touched.unionByName(removed).unionByName(stored.select(key).join(touched.select("_id"), "_id", "left_semi").select(key))
+        store.commit(frame.select(*merged.columns), touched=touched if before else None, note=digest)
     log.info("%s: %d inserted, %d updated, %d skipped%s", feed, *counts, "" if changed else "; nothing written")
     latest = store.latest()
     return LoadReport(frame.select(*merged.columns) if latest is None else latest, *counts, changed, *_deduplicated(feed, dedup))

@@ -34,7 +34,7 @@ def stream_claims_latest(spark: SparkSession, base_dir: str, state_dir: str | No
         ).alias("b")
     )
     winners = best.select(*[F.col("b.p")[c].alias(c) for c in payload], *[F.col("b")[c].alias(c) for c in SHEET_ORDER])
-    store = SnapshotStore(spark, f"{root}/store")
+    store = SnapshotStore(spark, f"{root}/store", ["imm_norm"])
 
     def commit(batch: DataFrame, epoch_id: int) -> None:
         upsert_batch(store, batch, "imm_norm", epoch_id)

@@ -52,7 +52,10 @@ def run_available(stream_writer, checkpoint: str) -> None:
 
 
 def upsert_batch(store: SnapshotStore, updates: DataFrame, key: str, epoch_id: int) -> None:
-    """Replace the keys of ``updates`` in the store's latest snapshot and commit a new one."""
-    current = store.latest()
+    """Replace the keys of ``updates`` in the store's latest version, reading and writing their buckets alone.
+
+    The store must be laid out by ``key``.
+    """
+    current = store.latest(store.buckets_of(updates))
     merged = updates if current is None else current.join(updates.select(key), key, "left_anti").unionByName(updates)
-    store.commit(merged, epoch_id)
+    store.commit(merged, epoch_id, touched=updates)

@@ -11,6 +11,7 @@ from fleetloom.plans.loads import load_all_feeds, load_latest_exports
 from fleetloom.plans.quality import rejected_rows_report
 from fleetloom.plans.sheets import rows_before
 from fleetloom.plans.vehicle_feeds import claim_batch, dedup_stats, export_claim_documents, incremental_claims_load, load_claims, load_contracts
+from fleetloom.sinks.load import run_load
 from fleetloom.sinks.store import SnapshotStore
 from fleetloom.sources.listing import latest_export
 from fleetloom.spec import FEED_TABLES, FEEDS
@@ -90,3 +91,34 @@ def test_replayed_version_stays(spark, tmp_path):
     again = store.latest().unionByName(spark.createDataFrame([("b",)], "_id string"))
     assert store.commit(again, 0) == 0 and [r[0] for r in store.latest().collect()] == ["a"]
     assert store.commit(again, 1) == 1 and store.latest().count() == 2
+
+
+def test_commit_writes_only_touched_buckets(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path), ["plate"], buckets=8)
+    rows = spark.range(400).selectExpr("concat('d', id) AS _id", "if(id % 7 = 0, null, concat('p', id % 50)) AS plate", "id AS n")
+    store.commit(rows)
+    old = store.manifest()["folders"]
+    # One document moves from one plate to another.
+    moved = rows.withColumn("plate", F.when(F.col("n") == 3, F.lit("p4")).otherwise(F.col("plate")))
+    store.commit(moved, touched=spark.createDataFrame([("d3", "p3"), ("d3", "p4")], "_id string, plate string"))
+    new = store.manifest()["folders"]
+    assert len(old) == 8 and 1 <= sum(new[b] != old[b] for b in old) <= 2
+    assert sorted(store.latest().collect(), key=str) == sorted(moved.collect(), key=str)
+    found = store.lookup(["p4", "p9", "none"])
+    assert len({f.split("store_bucket=")[1].split("/")[0] for f in found.inputFiles()}) <= 3 and len(found.inputFiles()) < len(store.latest().inputFiles())
+    assert sorted(r.n for r in found.collect()) == sorted(r.n for r in moved.where("plate IN ('p4', 'p9')").collect())
+    # A commit that stops before its manifest leaves the version before in force.
+    moved.where("n < 5").write.parquet(f"{tmp_path}/data/stopped")
+    assert SnapshotStore(spark, str(tmp_path), ["plate"]).latest().count() == 400 and store.versions() == [0, 1]
+
+
+def test_one_changed_claim_writes_one_bucket(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/claim_rows.parquet")
+    batch = claim_batch(rows).cache()
+    one = batch.where("ref_sin IS NOT NULL").agg(F.min("_id")).first()[0]
+    for n, docs in enumerate((batch, batch.withColumn("doc_sig", F.when(F.col("_id") == one, "new").otherwise(F.col("doc_sig"))))):
+        report = run_load(spark, "sin", lambda stored: merge_feed("sin", docs, stored, NOW), None, str(tmp_path))
+        assert (report.inserted, report.updated) == ((batch.count(), 0) if n == 0 else (0, 1))
+    store = SnapshotStore(spark, f"{tmp_path}/sin")
+    old, new = (store.manifest(v)["folders"] for v in (0, 1))
+    assert sum(new[b] != old[b] for b in old) == 1 and store.latest().count() == batch.count()
