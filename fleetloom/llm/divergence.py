@@ -129,7 +129,7 @@ def _distances(block: pd.DataFrame) -> pd.DataFrame:
     base, own_block = block["base"].to_numpy(np.int64)[first], block["own"].to_numpy()[first]
     has = block["term"].notna().to_numpy()
     term, names = pd.factorize(block["term"][has])
-    which, p = which[has], block["p"].to_numpy(np.int64)[has]
+    which, p = which[has], block["p"][has].to_numpy(np.int64)
     # The first shard also brings what two sources without any term would differ by.
     vocabulary = int(block["vocabulary"].iloc[0]) if block["shard"].iloc[0] == 0 else 0
     total = vocabulary * np.abs(base[:, None] - base[None, :])
