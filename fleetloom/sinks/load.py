@@ -79,7 +79,8 @@ def run_load(spark: SparkSession, feed: str, merge: Callable[[DataFrame | None],
     if changed:
         if before:
             touched = touched.unionByName(removed).unionByName(stored.select(key).join(touched.select("_id"), "_id", "left_semi").select(key))
-        store.commit(frame.select(*merged.columns), touched=touched if before else None, note=digest)
+        table = frame.select(*merged.columns)
+        store.commit(table, touched=touched if store.fits(table) else None, note=digest)
     log.info("%s: %d inserted, %d updated, %d skipped%s", feed, *counts, "" if changed else "; nothing written")
     latest = store.latest()
     return LoadReport(frame.select(*merged.columns) if latest is None else latest, *counts, changed, *_deduplicated(feed, dedup))

@@ -27,6 +27,10 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _types(schema: StructType) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in schema.fields}
+
+
 class SnapshotStore:
     """A folder of numbered versions of one document table."""
 
@@ -54,6 +58,11 @@ class SnapshotStore:
         finally:
             stream.close()
 
+    def fits(self, table: DataFrame) -> bool:
+        """Whether the latest version has the columns of ``table`` with the same types, in any order."""
+        manifest = self.manifest()
+        return manifest is not None and _types(StructType.fromJson(manifest["schema"])) == _types(table.schema)
+
     def _write_manifest(self, version: int, manifest: dict) -> None:
         fs, part, jvm = _fs(self.spark, f"{self.root}/manifests/writing-{uuid.uuid4().hex}")
         stream = fs.create(part)
@@ -99,7 +108,8 @@ class SnapshotStore:
         """Write ``table`` as the next version (or the given one) and return its number.
 
         ``touched`` has the keys of all rows that differ from the latest version, as they were and as they
-        are: only their buckets are written. With ``append`` the rows of ``table`` join those of the latest version. A
+        are: only their buckets are written. With ``append`` the rows of ``table`` join those of the latest version. Both
+        need a table that ``fits`` that version, as its other buckets stay in use. A
         version that is committed already stays as it is: a stream that stopped between this
         commit and its own replays the same batch, which may read that very version.
         """
@@ -109,7 +119,9 @@ class SnapshotStore:
         elif version in committed:
             return version
         before = self.manifest()
-        if before and before["schema"] != table.schema.jsonValue():
+        if before and not self.fits(table):
+            if append or touched is not None:
+                raise ValueError(f"{self.root} has other columns or types than the rows to add; write the whole table")
             before = None
         buckets = before["buckets"] if before else self.buckets
         rows, folders = table.withColumn(_BUCKET, self._bucket_of(table.columns, buckets)), {}
@@ -130,5 +142,5 @@ class SnapshotStore:
             if name.startswith(f"{_BUCKET}="):
                 bucket = name.partition("=")[2]
                 folders = {**folders, bucket: [*folders.get(bucket, []), folder]}
-        self._write_manifest(version, {"schema": table.schema.jsonValue(), "buckets": buckets, "folders": folders, "note": note})
+        self._write_manifest(version, {"schema": before["schema"] if before else table.schema.jsonValue(), "buckets": buckets, "folders": folders, "note": note})
         return version
