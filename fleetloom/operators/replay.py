@@ -31,6 +31,15 @@ def written_versions(versions: DataFrame, sig: str) -> DataFrame:
     return versions.withColumn("_before", F.lag(sig).over(by_id)).where(~F.col("_before").eqNullSafe(F.col(sig))).drop("_before")
 
 
+def stored_versions(stored: DataFrame) -> DataFrame:
+    """Stored documents as the versions that further loads start from.
+
+    For feeds whose updates reset ``created_at``: only the time of the last change is carried on.
+    """
+    before = [F.lit(None).cast("string").alias("_file"), F.lit(0).alias("_seq"), F.col("updated_at").alias("_loaded")]
+    return stored.select("*", *before).drop("created_at", "updated_at")
+
+
 def replay_loads(versions: DataFrame, sig: str, mode: MergeMode) -> DataFrame:
     """The stored documents after loading each export's ``versions`` into an empty store, oldest first.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -15,7 +16,7 @@ from fleetloom.operators.dedup import dedup_stats as dedup_counts
 from fleetloom.operators.dedup import duplicate_keys
 from fleetloom.operators.dedup import purge_stored_duplicates as purge_set
 from fleetloom.operators.merge import load_stats, merge_documents, now_literal
-from fleetloom.operators.replay import load_order, replay_loads
+from fleetloom.operators.replay import load_order, replay_loads, stored_versions
 from fleetloom.operators.scratch import write_scratch
 from fleetloom.plans.feeds import (
     CLAIM_STORE_COLUMNS,
@@ -36,6 +37,7 @@ from fleetloom.plans.feeds import (
 from fleetloom.plans.sheets import listed_times, rows_before
 from fleetloom.session import read_table
 from fleetloom.sinks.load import Deduplication, run_load
+from fleetloom.sinks.store import SnapshotStore
 from fleetloom.streaming.common import state_root
 
 # ---------------------------------------------------------------- contracts
@@ -234,12 +236,31 @@ def dedup_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- register replay
 
 
-def replay_register_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+def replay_register_exports(spark: SparkSession, base_dir: str, store_dir: str | None = None, exports_per_commit: int = 100) -> DataFrame:
     """The register store after loading every register export as its own batch, oldest first.
 
-    The state that a file-by-file replay reaches, computed in one pass; see ``replay_loads``.
+    Exports are folded some at a time (see ``replay_loads``); each fold is a version of the store under
+    ``store_dir``. The version's note names the tables of exports applied so far, so both take effect at once: a
+    replay that was stopped goes on after its last commit, and a later one loads only the exports that are new.
     """
-    rows = read_table(spark, base_dir, "register_rows")
-    exports = load_order(rows.select("_file").distinct().join(listed_times(spark, base_dir), "_file", "left"))
-    versions = register_documents(prepare_register(rows), within=["_file"]).join(exports, "_file")
-    return replay_loads(versions, "doc_sig", spec.MERGE_MODES["parc"]).drop("_file")
+    rows = read_table(spark, base_dir, "register_rows").where(F.col("_file").isNotNull())
+    exports = write_scratch(load_order(rows.select("_file").distinct().join(listed_times(spark, base_dir), "_file", "left")), "exports")
+    store = SnapshotStore(spark, f"{state_root(spark, store_dir, 'replay')}/parc", spec.LOOKUP_KEYS["parc"])
+    while True:
+        manifest = store.manifest()
+        ledger = manifest["note"].split() if manifest else []
+        pending = exports.join(spark.read.parquet(*[f"{store.root}/{part}" for part in ledger]), "_file", "left_anti") if ledger else exports
+        names = [r["_file"] for r in pending.orderBy("_seq").select("_file").take(exports_per_commit)]
+        if manifest and not names:
+            return store.latest()
+        # Literal names reach the Parquet reader, which skips the rows of other exports.
+        step = exports.where(F.col("_file").isin(names))
+        documents = register_documents(prepare_register(rows.where(F.col("_file").isin(names))), within=["_file"])
+        versions = write_scratch(documents.join(step, "_file"), "versions")
+        # A document's bucket follows from its id here, so these buckets hold all earlier versions.
+        stored = store.latest(store.buckets_of(versions)) if manifest else None
+        known = versions if stored is None else versions.unionByName(stored_versions(stored))
+        part = f"applied/{uuid.uuid4().hex}"
+        step.select("_file").write.parquet(f"{store.root}/{part}")
+        table = replay_loads(known, "doc_sig", spec.MERGE_MODES["parc"]).drop("_file")
+        store.commit(table, touched=versions if manifest else None, note=" ".join([*ledger, part]))

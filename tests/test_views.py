@@ -2,6 +2,7 @@
 
 from datetime import timezone
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from fleetloom.plans import vehicle_feeds, vehicles
 from fleetloom.plans.feeds import DEFAULT_LOAD_TIME, feed_batch, merge_feed
 from fleetloom.plans.loads import load_all_feeds
 from fleetloom.plans.sheets import listed_times
+from fleetloom.sinks.store import SnapshotStore
 from fleetloom.streaming.claims import stream_claims_latest
 from fleetloom.streaming.work_order_stream import stream_work_orders
 
@@ -28,6 +30,13 @@ def test_streams_equal_batches_also_after_a_restart(spark, sf0001, tmp_path):
         assert rows_of(stream_claims_latest(spark, sf0001, f"{tmp_path}/claims")) == rows_of(claims), n
 
 
+def test_streams_over_many_files_lose_nothing(spark, sf0001, tmp_path):
+    for name in ("work_order_rows", "claim_rows"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    for stream in (stream_work_orders, stream_claims_latest):
+        assert rows_of(stream(spark, str(tmp_path))) == rows_of(stream(spark, sf0001))
+
+
 def test_timeline_numbers_events_by_plate(spark, sf0001):
     got = vehicles.vehicle_timeline(spark, sf0001).cache()
     order = Window.partitionBy("imm_norm").orderBy(F.col("event_date").asc_nulls_last(), "feed", "_id")
@@ -43,6 +52,8 @@ def test_lookup_reads_the_stores(spark, sf0001, tmp_path):
     found = vehicles.vehicle_lookup(spark, sf0001, [*plates, plates[0].upper(), "none"], str(tmp_path))
     assert rows_of(found) == sorted(repr(r) for r in every if r.imm_norm in plates)
     assert rows_of(vehicles.vehicle_lookup(spark, sf0001, None, str(tmp_path))) == sorted(repr(r) for r in every if r.imm_norm in claimed)
+    for view in (vehicles.vehicle_timeline, vehicles.vehicle_summary):
+        assert rows_of(view(spark, sf0001, str(tmp_path))) == rows_of(view(spark, sf0001))
 
 
 def test_resumed_contract_load_equals_a_whole_one(spark, sf0001):
@@ -59,3 +70,36 @@ def test_register_replay_equals_loads_one_by_one(spark, sf0001):
     got = vehicle_feeds.replay_register_exports(spark, sf0001)
     # A replay without stops: an id's fields are those of its last export, its times those of the last change.
     assert rows_of(got.select(*stored.columns)) == rows_of(stored)
+
+
+def test_stopped_replay_goes_on_after_its_last_commit(spark, sf0001, tmp_path, monkeypatch):
+    root, whole = str(tmp_path), rows_of(vehicle_feeds.replay_register_exports(spark, sf0001))
+    files = spark.read.parquet(f"{sf0001}/register_rows.parquet").select("_file").distinct().count()
+    assert files > 1
+    write = SnapshotStore._write_manifest
+
+    def stop_at_second(store, version, manifest):
+        if version == 1:
+            raise OSError("stopped")
+        write(store, version, manifest)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(SnapshotStore, "_write_manifest", stop_at_second)
+        vehicle_feeds.replay_register_exports(spark, sf0001, root, exports_per_commit=1)
+    store = SnapshotStore(spark, f"{root}/parc")
+    assert store.versions() == [0]
+    for _ in range(2):
+        assert rows_of(vehicle_feeds.replay_register_exports(spark, sf0001, root, exports_per_commit=1)) == whole
+        applied = spark.read.parquet(*[f"{root}/parc/{part}" for part in store.manifest()["note"].split()])
+        assert applied.count() == applied.distinct().count() == files == len(store.versions())
+
+
+def test_rows_of_other_columns_do_not_replace_a_store(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    store.commit(spark.sql("SELECT string(id) _id, 1 n FROM range(50)"))
+    store.commit(spark.sql("SELECT 2 n, '7' _id"), touched=spark.sql("SELECT '7' _id"), append=True)
+    assert store.latest().count() == 51
+    other = spark.sql("SELECT '7' _id, 'x' n")
+    with pytest.raises(ValueError):
+        store.commit(other, touched=other)
+    assert store.latest().count() == 51
