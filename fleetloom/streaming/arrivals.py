@@ -27,7 +27,7 @@ def stream_export_arrivals(spark: SparkSession, base_dir: str, state_dir: str |
     def commit(batch: DataFrame, epoch_id: int) -> None:
         store.commit(batch, epoch_id)
 
-    run_available(best.writeStream.outputMode("complete").foreachBatch(commit), f"{root}/checkpoint")
+    run_available(best.writeStream.outputMode("complete"), commit, f"{root}/checkpoint")
     final = store.latest()
     return final.select(
         "feed",

@@ -39,6 +39,6 @@ def stream_claims_latest(spark: SparkSession, base_dir: str, state_dir: str | No
     def commit(batch: DataFrame, epoch_id: int) -> None:
         upsert_batch(store, batch, "imm_norm", epoch_id)
 
-    run_available(winners.writeStream.outputMode("update").foreachBatch(commit), f"{root}/checkpoint")
+    run_available(winners.writeStream.outputMode("update"), commit, f"{root}/checkpoint")
     docs = claim_documents(store.latest())
     return docs.select("_id", "ref_sin", "date_sin", "date_declaration", "doc_sig")

@@ -39,5 +39,5 @@ def stream_register_upsert(spark: SparkSession, base_dir: str, state_dir: str |
         merged = merge_feed("parc", docs, store.latest(), now)
         store.commit(merged.table, epoch_id)
 
-    run_available(latest_rows.writeStream.outputMode("update").foreachBatch(commit), f"{root}/checkpoint")
+    run_available(latest_rows.writeStream.outputMode("update"), commit, f"{root}/checkpoint")
     return store.latest().select("_id", "vehicle_id", "imm_norm", "vin_norm", "ww_norm", "doc_sig", "created_at", "updated_at")

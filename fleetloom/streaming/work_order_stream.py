@@ -32,5 +32,5 @@ def stream_work_orders(spark: SparkSession, base_dir: str, state_dir: str | None
         )
         upsert_batch(doc_store, docs, "_id", epoch_id)
 
-    run_available(lines.writeStream.foreachBatch(commit), f"{root}/checkpoint")
+    run_available(lines.writeStream, commit, f"{root}/checkpoint")
     return doc_store.latest()

@@ -12,7 +12,9 @@ from fleetloom.plans.feeds import DEFAULT_LOAD_TIME, feed_batch, merge_feed
 from fleetloom.plans.loads import load_all_feeds
 from fleetloom.plans.sheets import listed_times
 from fleetloom.sinks.store import SnapshotStore
+from fleetloom.streaming import common
 from fleetloom.streaming.claims import stream_claims_latest
+from fleetloom.streaming.register import stream_register_upsert
 from fleetloom.streaming.work_order_stream import stream_work_orders
 
 
@@ -30,11 +32,16 @@ def test_streams_equal_batches_also_after_a_restart(spark, sf0001, tmp_path):
         assert rows_of(stream_claims_latest(spark, sf0001, f"{tmp_path}/claims")) == rows_of(claims), n
 
 
-def test_streams_over_many_files_lose_nothing(spark, sf0001, tmp_path):
-    for name in ("work_order_rows", "claim_rows"):
+@pytest.mark.parametrize("batch_bytes, batches", [(common.BATCH_BYTES, 1), (1, 4)])
+def test_streams_over_many_files_lose_nothing(spark, sf0001, tmp_path, monkeypatch, batch_bytes, batches):
+    monkeypatch.setattr(common, "BATCH_BYTES", batch_bytes)
+    for name in ("work_order_rows", "claim_rows", "register_rows"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
-    for stream in (stream_work_orders, stream_claims_latest):
-        assert rows_of(stream(spark, str(tmp_path))) == rows_of(stream(spark, sf0001))
+    for stream, store in ((stream_work_orders, "documents"), (stream_claims_latest, "store"), (stream_register_upsert, "store")):
+        found, whole = (stream(spark, folder, f"{tmp_path}/{stream.__name__}-{n}").drop("created_at", "updated_at") for n, folder in enumerate((str(tmp_path), sf0001)))
+        assert rows_of(found) == rows_of(whole)
+        # Small files share a micro-batch; each writes one version.
+        assert len(SnapshotStore(spark, f"{tmp_path}/{stream.__name__}-0/{store}").versions()) == batches
 
 
 def test_timeline_numbers_events_by_plate(spark, sf0001):
