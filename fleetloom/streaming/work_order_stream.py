@@ -29,8 +29,9 @@ def stream_work_orders(spark: SparkSession, base_dir: str, state_dir: str | None
         touched = stored_lines.join(batch.select("nds_ds").distinct(), "nds_ds", "left_semi")
         docs = work_order_documents(touched).select(
             "_id", "vehicle_id", "date_event", "lines_sig", F.size("lines").cast("int").alias("n_lines")
-        )
+        ).persist()
         upsert_batch(doc_store, docs, "_id", epoch_id)
+        docs.unpersist()
 
     run_available(lines.writeStream, commit, f"{root}/checkpoint")
     return doc_store.latest()
