@@ -22,6 +22,10 @@ from fleetloom.streaming.common import state_root
 log = logging.getLogger(__name__)
 
 
+#: Packed workbooks that one task unpacks, in bytes; a Python worker may hold all of them at once.
+TASK_BYTES = 2 << 20
+
+
 def listed_workbooks(files: DataFrame) -> DataFrame:
     """One row per file and feed, with the ``problem`` that the listing shows already, if any."""
     sized = file_feeds(files.withColumn("size_bytes", F.coalesce(F.octet_length("content"), F.lit(0))))
@@ -34,8 +38,10 @@ def decoded_workbooks(files: DataFrame, feeds: list[str] = spec.FEEDS) -> DataFr
     sheet = F.create_map(*[F.lit(x) for item in spec.SHEET_NAMES.items() for x in item])
     books = listed_workbooks(files).where(F.col("problem").isNull() & F.col("feed").isin(feeds))
     books = books.select("file_id", "feed", "content", layout[F.col("feed")].alias("header_row"), sheet[F.col("feed")].alias("sheet"))
-    # Unpacking takes far more time than moving the packed files.
-    return write_scratch(decode_workbooks(books.repartition("file_id", "feed")), "workbooks")
+    # Unpacking takes far more time than moving the packed files. With a number given, Spark does not join small partitions again.
+    size = books.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
+    return write_scratch(decode_workbooks(books.repartition(tasks, "file_id", "feed")), "workbooks")
 
 
 def _is_header() -> F.Column:

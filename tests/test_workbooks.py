@@ -134,3 +134,8 @@ def test_skipped_headers_are_found(spark, tmp_path):
     ]
     changes = workbooks.purchase_order_header_changes(spark, tables(spark, tmp_path, [(f"BC {i}.xlsx", None, b) for i, b in enumerate(books)]))
     assert {r["_id"]: r.changed_fields for r in changes.collect()} == {"1": ["city_cb", "devise_cb"]}
+
+
+def test_small_workbooks_are_unpacked_by_many_tasks(spark, sf0001):
+    files = spark.read.parquet(f"{sf0001}/workbook_files.parquet")
+    assert len(workbooks.decoded_workbooks(files).inputFiles()) > 1
