@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +58,18 @@ def load_all_feeds(spark: SparkSession, base_dir: str, now: datetime = DEFAULT_L
     each failed feed and its reason.
     """
     root, reports, failures = state_root(spark, store_dir, "loads"), [], []
-    for feed in FEEDS:
+
+    def load(feed: str) -> tuple[str, int, int, int]:
+        rows = read_table(spark, base_dir, FEED_TABLES[feed])
+        report = run_load(spark, feed, partial(merge_rows, feed, rows, now=now), stored_table(spark, base_dir, feed), root)
+        return feed, report.inserted, report.updated, report.skipped
+
+    # Side by side: the last tasks of one feed, such as those of its largest orders, leave cores free for the others.
+    with ThreadPoolExecutor(len(FEEDS)) as pool:
+        loads = {feed: pool.submit(inheritable_thread_target(spark)(partial(load, feed))) for feed in FEEDS}
+    for feed, done in loads.items():
         try:
-            rows = read_table(spark, base_dir, FEED_TABLES[feed])
-            report = run_load(spark, feed, partial(merge_rows, feed, rows, now=now), stored_table(spark, base_dir, feed), root)
-            reports.append((feed, report.inserted, report.updated, report.skipped))
+            reports.append(done.result())
         except (PySparkException, Py4JJavaError) as error:
             failures.append(f"{feed}: {str(error).splitlines()[0]}")
     if failures:

@@ -1,17 +1,19 @@
 """Loads that write snapshots, and stores that may be replayed."""
 
 import os
+import threading
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetloom.plans import loads
 from fleetloom.plans.feeds import DEFAULT_LOAD_TIME, kept_replacements, kept_work_order_lines, merge_feed, prepare_replacements, prepare_work_orders
 from fleetloom.plans.loads import load_all_feeds, load_latest_exports
 from fleetloom.plans.quality import rejected_rows_report
 from fleetloom.plans.sheets import rows_before
 from fleetloom.plans.vehicle_feeds import claim_batch, dedup_stats, export_claim_documents, incremental_claims_load, load_claims, load_contracts
-from fleetloom.sinks.load import run_load
+from fleetloom.sinks.load import LoadReport, run_load
 from fleetloom.sinks.store import SnapshotStore
 from fleetloom.sources.listing import latest_export
 from fleetloom.spec import FEED_TABLES, FEEDS
@@ -29,6 +31,18 @@ def test_second_load_writes_nothing(spark, sf0001, tmp_path):
         assert SnapshotStore(spark, f"{tmp_path}/{feed}").versions() == [0], feed
 
 
+def test_feeds_load_side_by_side(spark, sf0001, tmp_path, monkeypatch):
+    together = threading.Barrier(len(FEEDS), timeout=60)
+
+    def load(spark, feed, *args):
+        together.wait()
+        return LoadReport(None, FEEDS.index(feed), 0, 0, True)
+
+    monkeypatch.setattr(loads, "run_load", load)
+    found = load_all_feeds(spark, sf0001, NOW, str(tmp_path)).collect()
+    assert [(r.feed, r.inserted) for r in found] == [(f, n) for n, f in enumerate(FEEDS)]
+
+
 def test_contract_load_returns_the_snapshot(spark, sf0001, tmp_path):
     table = load_contracts(spark, sf0001, NOW, str(tmp_path))
     assert sorted(table.collect()) == sorted(SnapshotStore(spark, f"{tmp_path}/cp").latest().collect())
