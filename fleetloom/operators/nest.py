@@ -19,7 +19,7 @@ def sorted_lines(line: Column, sort_keys: list[Column], order: list[Column]) ->
         F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]).alias("o"),
         line.alias("line"),
     )
-    return F.transform(F.array_sort(F.collect_list(keyed)), lambda x: x["line"])
+    return F.transform(F.sort_array(F.collect_list(keyed)), lambda x: x["line"])
 
 
 def first_non_null(value: Column, order: list[Column]) -> Column:
@@ -39,7 +39,7 @@ def ordered_sum(values: Column, order: list[Column]) -> Column:
     rather than by ``sum``, whose order depends on partitioning.
     """
     keyed = F.collect_list(F.when(values.isNotNull(), F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], values.alias("v"))))
-    return F.aggregate(F.array_sort(keyed), F.lit(0.0).cast("double"), lambda acc, x: acc + x["v"])
+    return F.aggregate(F.sort_array(keyed), F.lit(0.0).cast("double"), lambda acc, x: acc + x["v"])
 
 
 def root_total(first_total_text: Column, amount_sum: Column) -> Column:

@@ -62,6 +62,11 @@ def test_float_text_matches_python(spark):
     assert got == [repr(v) for v in vals]
 
 
+def test_number_texts_name_their_input_once(spark):
+    for text in (python_float_text, whole_number_text):
+        assert str(text(F.col("costly"))).count("costly") == 1
+
+
 def test_whole_number_text(spark):
     assert _one(spark, [2.0, 0.0, 1.5, -3.0], whole_number_text, "double") == ["2", "0", "1.5", "-3"]
 
